@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +38,52 @@ def normal_cdf(z: Column) -> Column:
     library's ``erf`` to one column of an already aggregated table.
     """
     return F.lit(0.5) * (F.lit(1.0) + _erf(z / F.lit(math.sqrt(2.0))))
+
+
+def _solve_nbd_a(mu: np.ndarray, p0: np.ndarray, steps: int = 200) -> np.ndarray:
+    """Solve p0 = (1 + a) ** (-mu / a) for a > 0 by bisection on log(a).
+
+    Returns NaN where no NBD fits (p0 at or below the Poisson limit exp(-mu),
+    or p0 outside (0, 1)).
+    """
+    mu = np.asarray(mu, dtype="float64")
+    p0 = np.asarray(p0, dtype="float64")
+    ok = (p0 > 0) & (p0 < 1) & (mu > 0) & (p0 > np.exp(-mu))
+    lo = np.full(mu.shape, -30.0)
+    hi = np.full(mu.shape, 30.0)
+    target = np.log(np.where(ok, p0, 0.5))
+    safe_mu = np.where(ok, mu, 1.0)
+    for _ in range(steps):
+        mid = (lo + hi) / 2
+        a = np.exp(mid)
+        value = -(safe_mu / a) * np.log1p(a)
+        # value rises with a, from -mu towards 0.
+        below = value < target
+        lo = np.where(below, mid, lo)
+        hi = np.where(below, hi, mid)
+    return np.where(ok, np.exp((lo + hi) / 2), np.nan)
+
+
+@pandas_udf(DoubleType())
+def nbd_shape(mu: pd.Series, p0: pd.Series) -> pd.Series:
+    """NBD parameter ``a`` fitted to mean contacts and the unreached share (one row per cell)."""
+    return pd.Series(_solve_nbd_a(mu.to_numpy(dtype="float64", na_value=np.nan), p0.to_numpy(dtype="float64", na_value=np.nan)))
+
+
+def nbd_reach_share(mu: Column, p0: Column, mu_target: Column) -> Column:
+    """Reach share of an NBD with the shape fitted to (mu, p0) and the mean ``mu_target``.
+
+    Falls back to the Poisson form 1 - exp(-mu_target) when no NBD fits, and
+    keeps the observed reach when nobody or everybody is reached.
+    """
+    a = nbd_shape(mu, p0)
+    k = mu / a
+    scaled = a * mu_target / mu
+    nbd = F.lit(1.0) - F.pow(F.lit(1.0) + scaled, -k)
+    poisson = F.lit(1.0) - F.exp(-mu_target)
+    observed = F.lit(1.0) - p0
+    return (
+        F.when((p0 <= 0) | (p0 >= 1) | mu.isNull() | (mu <= 0), observed)
+        .when(F.isnan(a), poisson)
+        .otherwise(nbd)
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiora.functions.calendar import date_range, day_type, iso_weekday, week_monday
-from audiora.functions.stats import pct, ratio
+from audiora.functions.stats import nbd_reach_share, pct, ratio
 from audiora.functions.timecodes import (
     clock,
     clock_hhmmss,
@@ -29,7 +29,7 @@ from audiora.functions.timecodes import (
 from audiora.operators import panel as pn
 from audiora.operators import reach as rc
 from audiora.operators import viewing as vw
-from audiora.operators.frames import attach
+from audiora.operators.frames import attach, one_row
 from audiora.session import job_dir, new_run_dir
 from audiora.sources.sinks import export_report
 from audiora.sources.tables import Tables
@@ -934,3 +934,41 @@ def tv_channel_report(spark: SparkSession, root: str) -> DataFrame:
     }
     export_report(report, out, request, sep=";")
     return spark.read.option("header", True).option("sep", ";").schema(report.schema).csv(f"{out}/data")
+
+
+def nbd_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Negative-binomial correction of each channel's cumulative reach.
+
+    Contacts are a person's viewing days (60 s or more in the band). The NBD
+    is fitted on the base day's panel to the mean contacts and the unreached
+    share; the corrected reach keeps the fitted shape and takes the mean
+    contacts measured with each date's own weights.
+    """
+    study = TvStudy(spark, root, targets={pn.ALL: pn.all_people()})
+    v = study.viewing()
+    days = v.where(F.col("secs") >= REACH_SECONDS)
+    contacts = days.groupBy("resp_id", "media_id").agg(F.count(F.lit(1)).alias("c"))
+    base = study.base_rows().select("resp_id", "weight")
+    per = contacts.join(base, on="resp_id", how="inner").groupBy("media_id").agg(
+        F.sum(F.col("weight") * F.col("c")).alias("wc"), F.sum("weight").alias("reach")
+    )
+    daily = days.groupBy("media_id").agg(F.sum("weight").alias("daily_sum"))
+    uni = one_row(
+        base.agg(F.sum("weight").alias("universe")), study.panel().agg(F.sum("weight").alias("u_sum"))
+    )
+    j = attach(tv_channels(study.t.media_catalog).join(per, "media_id", "left").join(daily, "media_id", "left"), uni)
+    mu = F.coalesce("wc", F.lit(0.0)) / F.col("universe")
+    p0 = F.lit(1.0) - F.coalesce("reach", F.lit(0.0)) / F.col("universe")
+    mu_daily = F.coalesce("daily_sum", F.lit(0.0)) / (F.col("u_sum") / F.lit(float(study.days)))
+    staged = j.select(
+        "media_id", "universe", (F.coalesce("reach", F.lit(0.0)) / 1000.0).alias("reach000"),
+        mu.alias("mean_contacts"), p0.alias("p0"), mu_daily.alias("mean_contacts_daily"),
+    )
+    share = nbd_reach_share(F.col("mean_contacts"), F.col("p0"), F.col("mean_contacts_daily"))
+    return staged.select(
+        "media_id",
+        "reach000",
+        "mean_contacts",
+        (share * F.col("universe") / 1000.0).alias("nbd_reach000"),
+        (F.lit(100.0) * share).alias("nbd_reach_pct"),
+    )
