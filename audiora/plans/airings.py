@@ -106,11 +106,12 @@ def audience_frame(study: AiringStudy, targets: Mapping[str, Column], contacts:
     )
 
 
-ALL_ONLY = {pn.ALL: pn.all_people()}
+def all_only() -> dict[str, Column]:
+    return {pn.ALL: pn.all_people()}
 
 
 def _audience(study: AiringStudy) -> DataFrame:
-    return audience_frame(study, ALL_ONLY).drop("target")
+    return audience_frame(study, all_only()).drop("target")
 
 
 def airing_audience(spark: SparkSession, root: str) -> DataFrame:
@@ -221,7 +222,7 @@ def _sales(study: AiringStudy, contacts: DataFrame, air: DataFrame) -> DataFrame
 
 def _sales_frame(study: AiringStudy) -> DataFrame:
     contacts = study.contacts()
-    a = audience_frame(study, ALL_ONLY, contacts).drop("target")
+    a = audience_frame(study, all_only(), contacts).drop("target")
     s = _sales(study, contacts, study.airings())
     return _spots(a).join(s, on="airing_id", how="left").select(
         "*",
