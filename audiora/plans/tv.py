@@ -145,9 +145,9 @@ def _ratings(study: TvStudy, viewing: DataFrame | None = None) -> DataFrame:
     )
 
 
-def timeband_rating(spark: SparkSession, root: str) -> DataFrame:
+def timeband_rating(spark: SparkSession, root: str, **request) -> DataFrame:
     """Average audience of each TV channel in the band over the period, in thousands and percent."""
-    return _ratings(TvStudy(spark, root))
+    return _ratings(TvStudy(spark, root, **request))
 
 
 def panel_universe(spark: SparkSession, root: str, first: dt.date = FIRST, last: dt.date = LAST) -> DataFrame:
@@ -161,9 +161,9 @@ def panel_universe(spark: SparkSession, root: str, first: dt.date = FIRST, last:
     )
 
 
-def viewing_time(spark: SparkSession, root: str) -> DataFrame:
+def viewing_time(spark: SparkSession, root: str, **request) -> DataFrame:
     """Total viewing time in person-minutes, per person-day and per viewer-day."""
-    study = TvStudy(spark, root)
+    study = TvStudy(spark, root, **request)
     v = pn.with_targets(study.viewing(), study.targets)
     agg = v.groupBy("media_id", "target").agg(
         (F.sum(F.col("weight") * F.col("secs")) / 60.0).alias("taud"),
@@ -191,9 +191,9 @@ def _shares(study: TvStudy, viewing: DataFrame | None = None, cell: list[str] |
     return ws.select("media_id", "target", *keys, pct(F.col("ws"), total).alias("share"), "ws")
 
 
-def audience_share(spark: SparkSession, root: str) -> DataFrame:
+def audience_share(spark: SparkSession, root: str, **request) -> DataFrame:
     """Each TV channel's share of all TV viewing time in the band, per target."""
-    study = TvStudy(spark, root)
+    study = TvStudy(spark, root, **request)
     shares = _shares(study)
     totals = shares.groupBy("target").agg(F.sum("ws").alias("all_ws"))
     return (
@@ -204,9 +204,9 @@ def audience_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cumulative_reach(spark: SparkSession, root: str) -> DataFrame:
+def cumulative_reach(spark: SparkSession, root: str, **request) -> DataFrame:
     """People reached at least 60 s by each TV channel in the band over the period, on base-day weights."""
-    study = TvStudy(spark, root)
+    study = TvStudy(spark, root, **request)
     return _reach_frame(study)
 
 
@@ -226,9 +226,9 @@ def _reach_frame(study: TvStudy) -> DataFrame:
     )
 
 
-def average_reach(spark: SparkSession, root: str) -> DataFrame:
+def average_reach(spark: SparkSession, root: str, **request) -> DataFrame:
     """Mean daily and mean weekly reach of each TV channel in the band."""
-    study = TvStudy(spark, root)
+    study = TvStudy(spark, root, **request)
     v = study.viewing()
     daily = pn.with_targets(v.where(F.col("secs") >= REACH_SECONDS), study.targets).groupBy("media_id", "target").agg(
         F.sum("weight").alias("daily_sum")
@@ -261,9 +261,9 @@ def average_reach(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def total_tv(spark: SparkSession, root: str) -> DataFrame:
+def total_tv(spark: SparkSession, root: str, **request) -> DataFrame:
     """Total-TV rating, reach and viewing time, any channel counting as one medium."""
-    study = TvStudy(spark, root)
+    study = TvStudy(spark, root, **request)
     v = study.viewing(by_media=False)
     ws = pn.with_targets(v, study.targets).groupBy("target").agg(F.sum(F.col("weight") * F.col("secs")).alias("ws"))
     reach = study.cumulative(v, cell=[])
@@ -290,9 +290,9 @@ def total_tv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def target_affinity(spark: SparkSession, root: str) -> DataFrame:
+def target_affinity(spark: SparkSession, root: str, **request) -> DataFrame:
     """Affinity and saturation of W25-54 against All for each channel's rating and reach."""
-    study = TvStudy(spark, root)
+    study = TvStudy(spark, root, **request)
     rating = _ratings(study)
     reach = _reach_frame(study)
     both = rating.join(reach, on=["media_id", "target"])
@@ -310,9 +310,9 @@ def target_affinity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def audience_age(spark: SparkSession, root: str) -> DataFrame:
+def audience_age(spark: SparkSession, root: str, **request) -> DataFrame:
     """Viewing-time-weighted average age of each channel's audience in the band."""
-    study = TvStudy(spark, root, targets={pn.ALL: pn.all_people()})
+    study = TvStudy(spark, root, **{"targets": {pn.ALL: pn.all_people()}, **request})
     v = study.viewing()
     return v.groupBy("media_id").agg(
         ratio(F.sum(F.col("weight") * F.col("secs") * F.col("age")), F.sum(F.col("weight") * F.col("secs"))).alias(
@@ -321,9 +321,9 @@ def audience_age(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def channel_profile(spark: SparkSession, root: str) -> DataFrame:
+def channel_profile(spark: SparkSession, root: str, **request) -> DataFrame:
     """Share, average audience age and percent women of each channel with viewing."""
-    study = TvStudy(spark, root, targets={pn.ALL: pn.all_people()})
+    study = TvStudy(spark, root, **{"targets": {pn.ALL: pn.all_people()}, **request})
     v = study.viewing()
     wm = F.col("weight") * F.col("secs")
     per = v.groupBy("media_id").agg(
@@ -344,9 +344,9 @@ def channel_profile(spark: SparkSession, root: str) -> DataFrame:
 CONDITIONAL_BANDS = [("1-4", 1, 4), ("5-14", 5, 14), ("15+", 15, None)]
 
 
-def conditional_reach(spark: SparkSession, root: str) -> DataFrame:
+def conditional_reach(spark: SparkSession, root: str, **request) -> DataFrame:
     """Reach by minutes viewed in the band: total time, or the longest unbroken run."""
-    study = TvStudy(spark, root, targets={pn.ALL: pn.all_people()})
+    study = TvStudy(spark, root, **{"targets": {pn.ALL: pn.all_people()}, **request})
     pieces = study.band_runs().join(study.panel().select("resp_id", "date"), on=["resp_id", "date"], how="left_semi")
     per_person = pieces.groupBy("resp_id", "media_id").agg(
         F.floor(F.sum(F.col("end_s") - F.col("start_s")) / 60).alias("total"),
@@ -522,9 +522,9 @@ def scenario_grid(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def household_reach(spark: SparkSession, root: str) -> DataFrame:
+def household_reach(spark: SparkSession, root: str, **request) -> DataFrame:
     """Cumulative reach, sample and universe of each channel with the household as the unit."""
-    study = TvStudy(spark, root)
+    study = TvStudy(spark, root, **request)
     t = study.t
     pieces = vw.in_dates(
         vw.split_research_days(vw.valid_sessions(t.media_sessions, t.media_catalog, "tv", study.first, study.last)),
@@ -585,9 +585,9 @@ def _pairs(members: DataFrame, key: list[str], weight: str = "weight") -> DataFr
     )
 
 
-def channel_duplication(spark: SparkSession, root: str) -> DataFrame:
+def channel_duplication(spark: SparkSession, root: str, **request) -> DataFrame:
     """Audience overlap of ordered pairs of TV channels, cumulative and mean daily."""
-    study = TvStudy(spark, root, targets={pn.ALL: pn.all_people()})
+    study = TvStudy(spark, root, **{"targets": {pn.ALL: pn.all_people()}, **request})
     v = study.viewing()
     reached = rc.reached_people(v, ["media_id"], threshold=REACH_SECONDS)
     base = study.base_rows().select("resp_id", "weight")
@@ -597,9 +597,11 @@ def channel_duplication(spark: SparkSession, root: str) -> DataFrame:
     daily = _pairs(daily_members, ["date"]).groupBy("main_media_id", "other_media_id").agg(
         F.sum("dupl").alias("daily_sum")
     )
+    grid = ordered_pairs(tv_channels(study.t.media_catalog))
     return (
-        cum.join(reach.withColumnRenamed("media_id", "main_media_id"), on="main_media_id", how="left")
-        .join(daily, on=["main_media_id", "other_media_id"], how="full")
+        grid.join(cum, on=["main_media_id", "other_media_id"], how="left")
+        .join(reach.withColumnRenamed("media_id", "main_media_id"), on="main_media_id", how="left")
+        .join(daily, on=["main_media_id", "other_media_id"], how="left")
         .select(
             "main_media_id",
             "other_media_id",
@@ -610,6 +612,18 @@ def channel_duplication(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ordered_pairs(media: DataFrame) -> DataFrame:
+    """Every ordered pair of different media of a catalogue list, built from one array without a join."""
+    packed = media.agg(F.sort_array(F.collect_set("media_id")).alias("ids"))
+    return packed.select(
+        F.explode(
+            F.flatten(
+                F.transform("ids", lambda a: F.transform(F.filter("ids", lambda b: b != a), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+            )
+        ).alias("p")
+    ).select(F.col("p.a").alias("main_media_id"), F.col("p.b").alias("other_media_id"))
+
+
 def channel_group_members(catalog: DataFrame) -> DataFrame:
     """(group_name, media_id): one group per network, the thematic channels, the national channels."""
     tv = catalog.where(F.col("kind") == "tv")
@@ -624,9 +638,9 @@ def channel_group_members(catalog: DataFrame) -> DataFrame:
     return tv.select("media_id", F.explode(labels).alias("group_name"))
 
 
-def channel_groups(spark: SparkSession, root: str) -> DataFrame:
+def channel_groups(spark: SparkSession, root: str, **request) -> DataFrame:
     """Unduplicated reach and rating of overlapping groups of TV channels."""
-    study = TvStudy(spark, root, targets={pn.ALL: pn.all_people()})
+    study = TvStudy(spark, root, **{"targets": {pn.ALL: pn.all_people()}, **request})
     t = study.t
     members = channel_group_members(t.media_catalog)
     pieces = vw.in_dates(
@@ -893,9 +907,9 @@ def catalog_search(spark: SparkSession, root: str) -> DataFrame:
     return search_catalog(Tables(spark, root).media_catalog, [("news", "tv"), ("Заря", None)])
 
 
-def tv_channel_report_frame(spark: SparkSession, root: str) -> DataFrame:
+def tv_channel_report_frame(spark: SparkSession, root: str, **request) -> DataFrame:
     """Rating, share, reach and viewing time per channel and target from one scan of the sessions."""
-    study = TvStudy(spark, root)
+    study = TvStudy(spark, root, **request)
     v = study.viewing()
     tv = pn.with_targets(v, study.targets)
     ws = tv.groupBy("media_id", "target").agg(F.sum(F.col("weight") * F.col("secs")).alias("ws"))

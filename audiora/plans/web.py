@@ -240,7 +240,7 @@ def attention_share(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("weight") * F.col("secs")).alias("wt")
     )
     holding = study.products().select("media_id", "holding_id")
-    j = wt.join(holding, on="media_id", how="inner")
+    j = holding.join(wt, on="media_id", how="left").withColumn("wt", F.coalesce("wt", F.lit(0.0)))
     return j.select(
         "media_id",
         pct(F.col("wt"), F.sum("wt").over(Window.partitionBy())).alias("att"),
