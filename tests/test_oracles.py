@@ -23,6 +23,21 @@ CASES = {
     "tag_hit_counts": (tags.tag_hit_counts, ["date", "ad_id", "partner", "city", "device"]),
     "ad_campaign_report": (web.ad_campaign_report, ["campaign_id"]),
     "session_clock": (tv.session_clock, ["session_id"]),
+    "viewing_time": (tv.viewing_time, ["media_id", "target"]),
+    "audience_share": (tv.audience_share, ["media_id", "target"]),
+    "average_reach": (tv.average_reach, ["media_id", "target"]),
+    "total_tv": (tv.total_tv, ["target"]),
+    "audience_age": (tv.audience_age, ["media_id"]),
+    "channel_profile": (tv.channel_profile, ["media_id"]),
+    "daypart_curve": (tv.daypart_curve, ["media_id", "hour"]),
+    "regional_channel_rating": (tv.regional_channel_rating, ["media_id"]),
+    "weekday_timeband_rating": (tv.weekday_timeband_rating, ["media_id", "day_type"]),
+    "separate_breakdowns": (tv.separate_breakdowns, ["media_id", "breakdown", "value"]),
+    "scenario_grid": (tv.scenario_grid, ["media_id", "target", "place"]),
+    "household_reach": (tv.household_reach, ["media_id"]),
+    "channel_groups": (tv.channel_groups, ["group_name"]),
+    "conditional_reach": (tv.conditional_reach, ["media_id", "mode", "band"]),
+    "channel_duplication": (tv.channel_duplication, ["main_media_id", "other_media_id"]),
 }
 
 
