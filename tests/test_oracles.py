@@ -23,6 +23,22 @@ CASES = {
     "tag_hit_counts": (tags.tag_hit_counts, ["date", "ad_id", "partner", "city", "device"]),
     "ad_campaign_report": (web.ad_campaign_report, ["campaign_id"]),
     "session_clock": (tv.session_clock, ["session_id"]),
+    "web_average_reach": (web.web_average_reach, ["media_id"]),
+    "days_reached": (web.days_reached, ["media_id"]),
+    "web_duration": (web.web_duration, ["media_id"]),
+    "attention_share": (web.attention_share, ["media_id"]),
+    "web_audience_age": (web.web_audience_age, ["media_id"]),
+    "reach_distribution": (web.reach_distribution, ["media_id", "measure", "band"]),
+    "qualified_reach": (web.qualified_reach, ["media_id", "band"]),
+    "exclusive_reach": (web.exclusive_reach, ["media_id"]),
+    "web_duplication": (web.web_duplication, ["media_id", "other_media_id"]),
+    "audience_also_uses": (web.audience_also_uses, ["media_id"]),
+    "hourly_audience": (web.hourly_audience, ["media_id", "hour"]),
+    "hierarchy_reach": (web.hierarchy_reach, ["level", "node_id"]),
+    "theme_reach": (web.theme_reach, ["mode", "theme_id"]),
+    "demographic_structure": (web.demographic_structure, ["media_id", "breakdown", "value"]),
+    "media_and_ad_reach": (web.media_and_ad_reach, []),
+    "share_of_voice": (web.share_of_voice, ["brand_id"]),
     "viewing_time": (tv.viewing_time, ["media_id", "target"]),
     "audience_share": (tv.audience_share, ["media_id", "target"]),
     "average_reach": (tv.average_reach, ["media_id", "target"]),
