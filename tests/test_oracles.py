@@ -23,6 +23,25 @@ CASES = {
     "tag_hit_counts": (tags.tag_hit_counts, ["date", "ad_id", "partner", "city", "device"]),
     "ad_campaign_report": (web.ad_campaign_report, ["campaign_id"]),
     "session_clock": (tv.session_clock, ["session_id"]),
+    "airing_contacts": (airings.airing_contacts, ["airing_id", "resp_id"]),
+    "airing_time": (airings.airing_time, ["airing_id"]),
+    "standard_rating": (airings.standard_rating, ["airing_id"]),
+    "spot_by_parent": (airings.spot_by_parent, ["airing_id"]),
+    "sales_rating": (airings.sales_rating, ["airing_id"]),
+    "airing_affinity": (airings.airing_affinity, ["airing_id"]),
+    "advertiser_totals": (airings.advertiser_totals, ["advertiser"]),
+    "campaign_reach": (airings.campaign_reach, ["advertiser"]),
+    "frequency_distribution": (airings.frequency_distribution, ["advertiser", "band"]),
+    "reach_build_up": (airings.reach_build_up, ["advertiser", "seq"]),
+    "supply_and_demand": (airings.supply_and_demand, ["genre"]),
+    "title_averages": (airings.title_averages, ["title_id"]),
+    "top_airings": (airings.top_airings, ["rank"]),
+    "best_airing_per_title": (airings.best_airing_per_title, ["title_id"]),
+    "top_titles_per_channel": (airings.top_titles_per_channel, ["media_id", "rank"]),
+    "series_rank": (airings.series_rank, ["title_id"]),
+    "programme_subtotals": (airings.programme_subtotals, ["level", "genre", "title_id"]),
+    "spot_cost": (airings.spot_cost, ["airing_id"]),
+    "spot_product_rows": (airings.spot_product_rows, ["airing_id", "position"]),
     "web_average_reach": (web.web_average_reach, ["media_id"]),
     "days_reached": (web.days_reached, ["media_id"]),
     "web_duration": (web.web_duration, ["media_id"]),
