@@ -42,6 +42,14 @@ CASES = {
     "programme_subtotals": (airings.programme_subtotals, ["level", "genre", "title_id"]),
     "spot_cost": (airings.spot_cost, ["airing_id"]),
     "spot_product_rows": (airings.spot_product_rows, ["airing_id", "position"]),
+    "category_query_volume": (search.category_query_volume, ["month", "category3_id"]),
+    "brand_query_volume": (search.brand_query_volume, ["month", "category3_id", "brand"]),
+    "resource_mix": (search.resource_mix, ["month", "category3_id", "brand", "resource_class"]),
+    "search_demography_volume": (search.search_demography_volume, ["month", "category3_id", "brand", "age_group"]),
+    "search_demography_share": (search.search_demography_share, ["month", "category3_id", "region", "brand"]),
+    "missing_search_brands": (search.missing_search_brands, ["brand_id"]),
+    "search_delivery_inventory": (search.search_delivery_inventory, ["kind", "month"]),
+    "share_of_search_report": (search.share_of_search_report, ["month", "category3_id", "brand"]),
     "web_average_reach": (web.web_average_reach, ["media_id"]),
     "days_reached": (web.days_reached, ["media_id"]),
     "web_duration": (web.web_duration, ["media_id"]),
