@@ -50,6 +50,16 @@ CASES = {
     "missing_search_brands": (search.missing_search_brands, ["brand_id"]),
     "search_delivery_inventory": (search.search_delivery_inventory, ["kind", "month"]),
     "share_of_search_report": (search.share_of_search_report, ["month", "category3_id", "brand"]),
+    "category_distribution": (survey.category_distribution, ["category_id", "option_sys_name"]),
+    "brand_distribution": (survey.brand_distribution, ["brand_id", "cell"]),
+    "any_option_total": (survey.any_option_total, ["brand_id"]),
+    "response_matrix": (survey.response_matrix, ["resp_id"]),
+    "crosstab_indices": (survey.crosstab_indices, ["row_option", "column_option"]),
+    "target_profile": (survey.target_profile, ["property_sys_name", "option_sys_name"]),
+    "survey_banner": (survey.survey_banner, ["target", "option_sys_name"]),
+    "survey_trend": (survey.survey_trend, ["wave_id", "option_sys_name"]),
+    "answer_coverage": (survey.answer_coverage, ["project_id", "category_id", "brand_id", "property_sys_name"]),
+    "survey_catalog": (survey.survey_catalog, ["project_id", "property_sys_name"]),
     "web_average_reach": (web.web_average_reach, ["media_id"]),
     "days_reached": (web.days_reached, ["media_id"]),
     "web_duration": (web.web_duration, ["media_id"]),
