@@ -43,6 +43,23 @@ def _norm(v):
     return v
 
 
+def compare_bag(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
+    """Compare as multisets of rows (for outputs without a key, where rows may repeat)."""
+    from collections import Counter
+
+    got = spark_df.toPandas()
+    assert sorted(got.columns) == sorted(expected.columns), (list(got.columns), list(expected.columns))
+    cols = sorted(expected.columns)
+
+    def bag(df):
+        return Counter(
+            tuple(round(v, digits) if isinstance(v, float) else v for v in (_norm(r[c]) for c in cols))
+            for r in df.to_dict("records")
+        )
+
+    assert bag(got) == bag(expected)
+
+
 def compare(spark_df, expected: pd.DataFrame, keys: list[str], rel: float = 1e-6, abs_tol: float = 1e-6) -> None:
     got = spark_df.toPandas()
     assert sorted(got.columns) == sorted(expected.columns), (list(got.columns), list(expected.columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from audiora.plans import airings, search, survey, tags, tv, web
-from tests.oracle import compare, duck, sql_for
+from tests.oracle import compare, compare_bag, duck, sql_for
 
 CASES = {
     "timeband_rating": (tv.timeband_rating, ["media_id", "target"]),
@@ -60,6 +60,17 @@ CASES = {
     "survey_trend": (survey.survey_trend, ["wave_id", "option_sys_name"]),
     "answer_coverage": (survey.answer_coverage, ["project_id", "category_id", "brand_id", "property_sys_name"]),
     "survey_catalog": (survey.survey_catalog, ["project_id", "property_sys_name"]),
+    "panel_universe": (tv.panel_universe, ["target"]),
+    "base_day_weights": (tv.base_day_weights, ["slice", "resp_id"]),
+    "viewing_runs": (tv.viewing_runs, ["resp_id", "media_id", "run_start"]),
+    "viewer_groups_by_count": (tv.viewer_groups_by_count, ["resp_id"]),
+    "viewer_groups_by_time": (tv.viewer_groups_by_time, ["resp_id"]),
+    "media_available_period": (tv.media_available_period, ["media_id"]),
+    "catalog_search": (tv.catalog_search, ["media_id"]),
+    "target_affinity": (tv.target_affinity, ["media_id"]),
+    "tv_channel_report": (tv.tv_channel_report, ["media_id", "target"]),
+    "tag_hit_export": (tags.tag_hit_export, ["week", "campaign_id", "ad_id", "partner", "tag", "country", "province", "city", "device"]),
+    "tag_hit_stream": (tags.tag_hit_stream, ["date", "campaign_id"]),
     "web_average_reach": (web.web_average_reach, ["media_id"]),
     "days_reached": (web.days_reached, ["media_id"]),
     "web_duration": (web.web_duration, ["media_id"]),
@@ -98,3 +109,8 @@ CASES = {
 def test_matches_sql(spark, sf001, name):
     fn, keys = CASES[name]
     compare(fn(spark, sf001), duck(sf001, sql_for(name)), keys)
+
+
+def test_search_delivery_load_matches_sql(spark, sf001, tmp_path):
+    rows = search.load_search_deliveries(spark, sf001, str(tmp_path / "search"))
+    compare_bag(rows, duck(sf001, sql_for("search_delivery_load")))
