@@ -89,8 +89,15 @@ def weighted_seconds_between(weighted_runs: DataFrame, spans: DataFrame, span_ke
 
 
 def product_rows(spots: DataFrame) -> DataFrame:
-    """One row per advertised product of each spot, element i of the four lists at ``position`` i + 1."""
-    zipped = F.arrays_zip("advertisers", "brands", "products", "categories")
+    """One row per advertised product of each spot, element i of the four lists at ``position`` i + 1.
+
+    A missing list leaves its values null at every position; a spot whose
+    lists are all null or empty gives no rows.
+    """
+    empty = F.array().cast("array<string>")
+    zipped = F.arrays_zip(
+        *[F.coalesce(F.col(c), empty).alias(c) for c in ("advertisers", "brands", "products", "categories")]
+    )
     return spots.select("airing_id", "media_id", "start_ts", F.posexplode(zipped).alias("pos", "p")).select(
         "airing_id",
         (F.col("pos") + 1).cast("int").alias("position"),

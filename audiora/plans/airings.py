@@ -304,7 +304,7 @@ def _programmes(study: AiringStudy) -> DataFrame:
 
 
 def title_averages_frame(study: AiringStudy) -> DataFrame:
-    p = _programmes(study)
+    p = _programmes(study).where(F.col("title_id").isNotNull())
     per_title = p.groupBy("title_id").agg(
         F.count(F.lit(1)).cast("long").alias("quantity"),
         ratio(F.sum(F.col("rtg000") * F.col("duration")), F.sum("duration")).alias("rtg000_avg"),
@@ -359,7 +359,9 @@ def best_per_entity(df: DataFrame, keys: list[str], order: list[Column]) -> Data
 
 def best_airing_per_title(spark: SparkSession, root: str) -> DataFrame:
     """Each title's best-rated airing, then the titles ranked by it."""
-    p = _programme_ratings(AiringStudy(spark, root)).select("title_id", "airing_id", "media_id", "rtg_pct")
+    p = _programme_ratings(AiringStudy(spark, root)).where(F.col("title_id").isNotNull()).select(
+        "title_id", "airing_id", "media_id", "rtg_pct"
+    )
     best = best_per_entity(p, ["title_id"], [F.col("rtg_pct").desc(), F.col("airing_id").asc()])
     w = Window.orderBy(F.col("rtg_pct").desc(), F.col("title_id").asc())
     return best.select("title_id", F.row_number().over(w).cast("int").alias("rank"), "airing_id", "media_id", "rtg_pct")
@@ -367,7 +369,9 @@ def best_airing_per_title(spark: SparkSession, root: str) -> DataFrame:
 
 def top_titles_per_channel(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ten best distinct titles of each channel by their best airing, zero ratings dropped."""
-    p = _programme_ratings(AiringStudy(spark, root)).select("media_id", "title_id", "airing_id", "rtg_pct")
+    p = _programme_ratings(AiringStudy(spark, root)).where(F.col("title_id").isNotNull()).select(
+        "media_id", "title_id", "airing_id", "rtg_pct"
+    )
     best = best_per_entity(p, ["media_id", "title_id"], [F.col("rtg_pct").desc(), F.col("airing_id").asc()])
     best = best.where(F.col("rtg_pct") > 0)
     w = Window.partitionBy("media_id").orderBy(F.col("rtg_pct").desc(), F.col("title_id").asc())

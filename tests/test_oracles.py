@@ -114,3 +114,16 @@ def test_matches_sql(spark, sf001, name):
 def test_search_delivery_load_matches_sql(spark, sf001, tmp_path):
     rows = search.load_search_deliveries(spark, sf001, str(tmp_path / "search"))
     compare_bag(rows, duck(sf001, sql_for("search_delivery_load")))
+
+
+ODD_CASES = [
+    "timeband_rating", "cumulative_reach", "airing_audience", "web_reach", "web_contacts", "share_of_search",
+    "search_sample_gate", "option_distribution", "survey_crosstab", "tag_hit_counts", "ad_campaign_report",
+    "spot_product_rows", "title_averages", "household_reach", "answer_coverage",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_matches_sql_on_dirty_rows(spark, odd, name):
+    fn, keys = CASES[name]
+    compare(fn(spark, odd), duck(odd, sql_for(name)), keys)
