@@ -24,3 +24,16 @@ def one_row(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         merged = merged.unionByName(f, allowMissingColumns=True)
     return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in merged.columns])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a job: the input is
+    read once, and the written copy cuts the lineage, so a lost executor
+    recomputes from the checkpoint instead of from the raw tables.
+    """
+    from audiora.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -194,8 +194,10 @@ def standard_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def buying_target(sex: Column, age: Column) -> Column:
     """Whether a panel row is in its channel's buying audience (``buy_*`` columns of the catalogue)."""
-    return (F.col("buy_sex").isNull() | (sex == F.col("buy_sex"))) & (age >= F.col("buy_age_min")) & (
-        F.col("buy_age_max").isNull() | (age <= F.col("buy_age_max"))
+    return (
+        (F.col("buy_sex").isNull() | (sex == F.col("buy_sex")))
+        & (F.col("buy_age_min").isNull() | (age >= F.col("buy_age_min")))
+        & (F.col("buy_age_max").isNull() | (age <= F.col("buy_age_max")))
     )
 
 

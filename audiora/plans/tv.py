@@ -29,7 +29,7 @@ from audiora.functions.timecodes import (
 from audiora.operators import panel as pn
 from audiora.operators import reach as rc
 from audiora.operators import viewing as vw
-from audiora.operators.frames import attach, one_row
+from audiora.operators.frames import attach, materialize, one_row
 from audiora.session import job_dir, new_run_dir
 from audiora.sources.sinks import export_report
 from audiora.sources.tables import Tables
@@ -126,6 +126,34 @@ class TvStudy:
     def base_universe(self) -> DataFrame:
         return rc.base_universe(self.base_rows(), self.targets)
 
+    def rating_and_reach(self, viewing: DataFrame | None = None, cell: list[str] | None = None) -> DataFrame:
+        """Per cell and target: weighted seconds ``ws`` and base-day ``reach``, from one pass over the viewing.
+
+        Viewing is first reduced to one row per person and cell holding the
+        person's total seconds and, per target, the weighted seconds of the
+        dates the person was in it; the base-day panel row is then attached
+        once, so rating and reach come from the same scan and shuffle.
+        """
+        v = viewing if viewing is not None else self.viewing()
+        keys = cell if cell is not None else ["media_id"]
+        names = list(self.targets)
+        wm = F.col("weight") * F.col("secs")
+        per = v.groupBy("resp_id", *keys).agg(
+            F.sum("secs").alias("_secs"),
+            *[F.sum(F.when(self.targets[n], wm)).alias(f"_ws{i}") for i, n in enumerate(names)],
+        )
+        joined = per.join(self.base_rows(), on="resp_id", how="left")
+        reached = (F.col("_secs") >= REACH_SECONDS) & F.col("weight").isNotNull()
+        agg = joined.groupBy(*keys).agg(
+            *[F.sum(f"_ws{i}").alias(f"ws{i}") for i in range(len(names))],
+            *[F.sum(F.when(reached & self.targets[n], F.col("weight"))).alias(f"r{i}") for i, n in enumerate(names)],
+        )
+        rows = F.array(*[
+            F.struct(F.lit(n).alias("target"), F.col(f"ws{i}").alias("ws"), F.col(f"r{i}").alias("reach"))
+            for i, n in enumerate(names)
+        ])
+        return agg.select(*keys, F.explode(rows).alias("_t")).select(*keys, "_t.target", "_t.ws", "_t.reach")
+
 
 def _rating_columns(ws: Column, u_sum: Column, days: int, band_len: int) -> list[Column]:
     return [
@@ -194,14 +222,9 @@ def _shares(study: TvStudy, viewing: DataFrame | None = None, cell: list[str] |
 def audience_share(spark: SparkSession, root: str, **request) -> DataFrame:
     """Each TV channel's share of all TV viewing time in the band, per target."""
     study = TvStudy(spark, root, **request)
-    shares = _shares(study)
-    totals = shares.groupBy("target").agg(F.sum("ws").alias("all_ws"))
-    return (
-        study.grid()
-        .join(shares.drop("share"), on=["media_id", "target"], how="left")
-        .join(F.broadcast(totals), on="target", how="left")
-        .select("media_id", "target", pct(F.coalesce("ws", F.lit(0.0)), F.col("all_ws")).alias("share"))
-    )
+    ws = study.weighted_seconds()
+    grid = study.grid().join(ws, on=["media_id", "target"], how="left").withColumn("ws", F.coalesce("ws", F.lit(0.0)))
+    return grid.select("media_id", "target", pct(F.col("ws"), F.sum("ws").over(Window.partitionBy("target"))).alias("share"))
 
 
 def cumulative_reach(spark: SparkSession, root: str, **request) -> DataFrame:
@@ -227,29 +250,42 @@ def _reach_frame(study: TvStudy) -> DataFrame:
 
 
 def average_reach(spark: SparkSession, root: str, **request) -> DataFrame:
-    """Mean daily and mean weekly reach of each TV channel in the band."""
+    """Mean daily and mean weekly reach of each TV channel in the band.
+
+    One pass over the viewing: rows are reduced to person, channel and week,
+    carrying the week's seconds and, per target, the weights of the dates with
+    60 s or more; the week's Thursday panel row is attached once.
+    """
     study = TvStudy(spark, root, **request)
-    v = study.viewing()
-    daily = pn.with_targets(v.where(F.col("secs") >= REACH_SECONDS), study.targets).groupBy("media_id", "target").agg(
-        F.sum("weight").alias("daily_sum")
+    names = list(study.targets)
+    v = study.viewing().withColumn("week", week_monday("date"))
+    day_reached = F.col("secs") >= REACH_SECONDS
+    per_week = v.groupBy("resp_id", "media_id", "week").agg(
+        F.sum("secs").alias("_wsecs"),
+        *[F.sum(F.when(day_reached & study.targets[n], F.col("weight"))).alias(f"_d{i}") for i, n in enumerate(names)],
     )
     weeks = pn.week_slices(study.first, study.last)
     thursdays = [pn.period_middle(a, b) for a, b in weeks]
-    weekly_totals = v.withColumn("week", week_monday("date")).groupBy("resp_id", "media_id", "week").agg(
-        F.sum("secs").alias("secs")
-    )
-    reached = weekly_totals.where(F.col("secs") >= REACH_SECONDS).select("resp_id", "media_id", "week")
     week_base = (
         study.panel()
         .where(F.col("date").isin([F.lit(d) for d in thursdays]))
         .withColumn("week", week_monday("date"))
         .drop("date")
     )
-    weekly = rc.weighted_reach(reached, week_base, study.targets, ["media_id"], on=["resp_id", "week"])
+    joined = per_week.join(week_base, on=["resp_id", "week"], how="left")
+    week_reached = (F.col("_wsecs") >= REACH_SECONDS) & F.col("weight").isNotNull()
+    agg = joined.groupBy("media_id").agg(
+        *[F.sum(f"_d{i}").alias(f"d{i}") for i in range(len(names))],
+        *[F.sum(F.when(week_reached & study.targets[n], F.col("weight"))).alias(f"w{i}") for i, n in enumerate(names)],
+    )
+    rows = F.array(*[
+        F.struct(F.lit(n).alias("target"), F.col(f"d{i}").alias("daily_sum"), F.col(f"w{i}").alias("reach"))
+        for i, n in enumerate(names)
+    ])
+    long = agg.select("media_id", F.explode(rows).alias("_t")).select("media_id", "_t.target", "_t.daily_sum", "_t.reach")
     return (
         study.grid()
-        .join(daily, on=["media_id", "target"], how="left")
-        .join(weekly, on=["media_id", "target"], how="left")
+        .join(long, on=["media_id", "target"], how="left")
         .join(F.broadcast(study.universe()), on="target", how="left")
         .select(
             "media_id",
@@ -264,16 +300,11 @@ def average_reach(spark: SparkSession, root: str, **request) -> DataFrame:
 def total_tv(spark: SparkSession, root: str, **request) -> DataFrame:
     """Total-TV rating, reach and viewing time, any channel counting as one medium."""
     study = TvStudy(spark, root, **request)
-    v = study.viewing(by_media=False)
-    ws = pn.with_targets(v, study.targets).groupBy("target").agg(F.sum(F.col("weight") * F.col("secs")).alias("ws"))
-    reach = study.cumulative(v, cell=[])
-    uni = study.base_universe()
-    targets = v.sparkSession.createDataFrame([(t,) for t in study.targets], "target string")
+    v = study.viewing(by_media=False).withColumn("medium", F.lit("tv"))
+    both = study.rating_and_reach(v, cell=["medium"]).drop("medium")
     return (
-        targets.join(ws, on="target", how="left")
-        .join(reach, on="target", how="left")
-        .join(study.universe(), on="target", how="left")
-        .join(uni, on="target", how="left")
+        both.join(F.broadcast(study.universe()), on="target", how="left")
+        .join(F.broadcast(study.base_universe()), on="target", how="left")
         .select(
             "target",
             *[
@@ -293,15 +324,26 @@ def total_tv(spark: SparkSession, root: str, **request) -> DataFrame:
 def target_affinity(spark: SparkSession, root: str, **request) -> DataFrame:
     """Affinity and saturation of W25-54 against All for each channel's rating and reach."""
     study = TvStudy(spark, root, **request)
-    rating = _ratings(study)
-    reach = _reach_frame(study)
-    both = rating.join(reach, on=["media_id", "target"])
-    base = both.where(F.col("target") == pn.ALL).select(
-        "media_id", *[F.col(c).alias("b_" + c) for c in ["rtg000", "rtg_pct", "reach000", "reach_pct"]]
-    )
-    tgt = both.where(F.col("target") == pn.W25_54)
-    j = tgt.join(base, on="media_id")
-    return j.select(
+    both = study.rating_and_reach()
+    vals = (
+        study.grid()
+        .join(both, on=["media_id", "target"], how="left")
+        .join(F.broadcast(study.universe()), on="target", how="left")
+        .join(F.broadcast(study.base_universe()), on="target", how="left")
+        .select(
+            "media_id",
+            "target",
+            *_rating_columns(F.col("ws"), F.col("u_sum"), study.days, study.band_length),
+            (F.coalesce("reach", F.lit(0.0)) / 1000.0).alias("reach000"),
+            pct(F.coalesce("reach", F.lit(0.0)), F.col("universe")).alias("reach_pct"),
+        )
+    )
+    stats = ["rtg000", "rtg_pct", "reach000", "reach_pct"]
+    wide = vals.groupBy("media_id").agg(
+        *[F.max(F.when(F.col("target") == pn.ALL, F.col(c))).alias("b_" + c) for c in stats],
+        *[F.max(F.when(F.col("target") == pn.W25_54, F.col(c))).alias(c) for c in stats],
+    )
+    return wide.select(
         "media_id",
         pct(F.col("rtg_pct"), F.col("b_rtg_pct")).alias("tg_affin_pct"),
         pct(F.col("reach_pct"), F.col("b_reach_pct")).alias("tg_affin_reach_pct"),
@@ -396,7 +438,7 @@ def regional_channel_rating(spark: SparkSession, root: str) -> DataFrame:
     cat = study.t.media_catalog
     regional = cat.where((F.col("kind") == "tv") & F.col("region_id").isNotNull())
     cities = regional.select("media_id", F.explode("cities").alias("city")).distinct()
-    v = study.viewing().join(cities, on=["media_id", "city"], how="left_semi")
+    v = materialize(study.viewing().join(cities, on=["media_id", "city"], how="left_semi"))
     ws = v.groupBy("media_id").agg(F.sum(F.col("weight") * F.col("secs")).alias("ws"))
     uni = study.panel().join(cities, on="city", how="inner").groupBy("media_id").agg(F.sum("weight").alias("u_sum"))
     reached = rc.reached_people(v, ["media_id"], threshold=REACH_SECONDS)
@@ -588,7 +630,7 @@ def _pairs(members: DataFrame, key: list[str], weight: str = "weight") -> DataFr
 def channel_duplication(spark: SparkSession, root: str, **request) -> DataFrame:
     """Audience overlap of ordered pairs of TV channels, cumulative and mean daily."""
     study = TvStudy(spark, root, **{"targets": {pn.ALL: pn.all_people()}, **request})
-    v = study.viewing()
+    v = materialize(study.viewing().select("resp_id", "media_id", "date", "secs", "weight"))
     reached = rc.reached_people(v, ["media_id"], threshold=REACH_SECONDS)
     base = study.base_rows().select("resp_id", "weight")
     cum = _pairs(reached.join(base, on="resp_id", how="inner"), [])
@@ -705,7 +747,7 @@ def segment_followup(spark: SparkSession, root: str) -> DataFrame:
     """Rate every channel in the later period among the people of each saved segment."""
     segments = viewer_segments(spark, root)
     study = TvStudy(spark, root, FOLLOWUP_FIRST, FOLLOWUP_LAST, band=WHOLE_DAY, targets={pn.ALL: pn.all_people()})
-    v = study.viewing().join(segments, on="resp_id", how="inner")
+    v = materialize(study.viewing().join(segments, on="resp_id", how="inner"))
     ws = v.groupBy("segment", "media_id").agg(F.sum(F.col("weight") * F.col("secs")).alias("ws"))
     reached = rc.reached_people(v, ["segment", "media_id"], threshold=REACH_SECONDS)
     reach = reached.join(study.base_rows(), on="resp_id", how="inner").groupBy("segment", "media_id").agg(
@@ -910,16 +952,13 @@ def catalog_search(spark: SparkSession, root: str) -> DataFrame:
 def tv_channel_report_frame(spark: SparkSession, root: str, **request) -> DataFrame:
     """Rating, share, reach and viewing time per channel and target from one scan of the sessions."""
     study = TvStudy(spark, root, **request)
-    v = study.viewing()
-    tv = pn.with_targets(v, study.targets)
-    ws = tv.groupBy("media_id", "target").agg(F.sum(F.col("weight") * F.col("secs")).alias("ws"))
-    totals = ws.groupBy("target").agg(F.sum("ws").alias("all_ws"))
-    reach = study.cumulative(v)
+    both = study.rating_and_reach()
+    # The share's denominator is a window over the per-channel rows, so the viewing is read once.
+    all_ws = F.sum(F.coalesce("ws", F.lit(0.0))).over(Window.partitionBy("target"))
     return (
         study.grid()
-        .join(ws, on=["media_id", "target"], how="left")
-        .join(reach, on=["media_id", "target"], how="left")
-        .join(F.broadcast(totals), on="target", how="left")
+        .join(both, on=["media_id", "target"], how="left")
+        .withColumn("all_ws", all_ws)
         .join(F.broadcast(study.universe()), on="target", how="left")
         .join(F.broadcast(study.base_universe()), on="target", how="left")
         .select(
