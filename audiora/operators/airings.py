@@ -65,12 +65,24 @@ def weighted_seconds_between(weighted_runs: DataFrame, spans: DataFrame, span_ke
     person; ``spans``: ``<span_key>, adate, a_start, a_end``, each span inside
     the research date ``adate``.
     """
-    starts = weighted_runs.select("date", F.col("start_s").alias("t"), F.col("weight").alias("delta"))
-    ends = weighted_runs.select("date", F.col("end_s").alias("t"), (-F.col("weight")).alias("delta"))
-    marks = spans.select(F.col("adate").alias("date"), F.col("a_start").alias("t")).union(
-        spans.select(F.col("adate").alias("date"), F.col("a_end").alias("t"))
-    ).withColumn("delta", F.lit(0.0))
-    events = starts.union(ends).union(marks).groupBy("date", "t").agg(F.sum("delta").alias("delta"))
+    # Each run gives +weight at its start and -weight at its end; each span marks its two ends.
+    deltas = weighted_runs.select(
+        "date",
+        F.explode(F.array(
+            F.struct(F.col("start_s").alias("t"), F.col("weight").alias("delta")),
+            F.struct(F.col("end_s").alias("t"), (-F.col("weight")).alias("delta")),
+        )).alias("ev"),
+    ).select("date", "ev.t", "ev.delta")
+    ends = spans.select(
+        span_key,
+        F.col("adate").alias("date"),
+        F.explode(F.array(
+            F.struct(F.col("a_start").alias("t"), F.lit(-1.0).alias("sign")),
+            F.struct(F.col("a_end").alias("t"), F.lit(1.0).alias("sign")),
+        )).alias("ev"),
+    ).select(span_key, "date", "ev.t", "ev.sign")
+    marks = ends.select("date", "t").withColumn("delta", F.lit(0.0))
+    events = deltas.unionByName(marks).groupBy("date", "t").agg(F.sum("delta").alias("delta"))
     order = Window.partitionBy("date").orderBy("t")
     level = F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, 0))
     stepped = events.withColumn("level", level)
@@ -78,13 +90,9 @@ def weighted_seconds_between(weighted_runs: DataFrame, spans: DataFrame, span_ke
     integral = stepped.withColumn("_area", F.coalesce(area, F.lit(0.0))).withColumn(
         "cum", F.sum("_area").over(order.rowsBetween(Window.unboundedPreceding, 0))
     ).select("date", "t", "cum")
-    at_start = integral.select(F.col("date").alias("adate"), F.col("t").alias("a_start"), F.col("cum").alias("c0"))
-    at_end = integral.select(F.col("date").alias("adate"), F.col("t").alias("a_end"), F.col("cum").alias("c1"))
-    return (
-        spans.select(span_key, "adate", "a_start", "a_end")
-        .join(at_start, on=["adate", "a_start"], how="left")
-        .join(at_end, on=["adate", "a_end"], how="left")
-        .select(span_key, (F.col("c1") - F.col("c0")).alias("total"))
+    # The integral is read once: each span takes cum(end) - cum(start).
+    return ends.join(integral, on=["date", "t"], how="left").groupBy(span_key).agg(
+        F.sum(F.col("sign") * F.col("cum")).alias("total")
     )
 
 

@@ -20,7 +20,7 @@ from audiora.operators import airings as ao
 from audiora.operators import panel as pn
 from audiora.operators import reach as rc
 from audiora.operators import viewing as vw
-from audiora.operators.frames import attach
+from audiora.operators.frames import attach, materialize
 from audiora.session import new_run_dir
 from audiora.sources.sinks import export_report
 from audiora.sources.tables import Tables
@@ -41,6 +41,7 @@ class AiringStudy:
         self.t = Tables(spark, root)
         self.first, self.last = first, last
         self.base = pn.period_middle(first, last)
+        self._pieces: DataFrame | None = None
 
     def panel(self) -> DataFrame:
         return pn.panel_rows(self.t.panel_days, self.first, self.last)
@@ -49,9 +50,27 @@ class AiringStudy:
         a = ao.airing_intervals(self.t.airings)
         return vw.in_dates(a, self.first, self.last, "adate")
 
+    def pieces(self) -> DataFrame:
+        """Non-void TV session pieces per research date of the period (before the union)."""
+        if self._pieces is not None:
+            return self._pieces
+        t = self.t
+        return vw.in_dates(
+            vw.split_research_days(vw.valid_sessions(t.media_sessions, t.media_catalog, "tv", self.first, self.last)),
+            self.first,
+            self.last,
+        )
+
+    def share_pieces(self) -> None:
+        """Write the session pieces once for jobs that need both per-channel and all-TV unions."""
+        if self._pieces is None:
+            self._pieces = materialize(self.pieces())
+
     def runs(self, by_media: bool = True) -> DataFrame:
         """Counted TV viewing runs on dates where the person has a panel row."""
-        runs = vw.counted_runs(self.t.media_sessions, self.t.media_catalog, self.first, self.last, "tv", by_media)
+        p = self.pieces()
+        keys = ["resp_id", "media_id", "date"] if by_media else ["resp_id", "date"]
+        runs = vw.union_runs(p if by_media else p.drop("media_id"), keys)
         return runs.join(self.panel().select("resp_id", "date"), on=["resp_id", "date"], how="left_semi")
 
     def contacts(self) -> DataFrame:
@@ -132,6 +151,7 @@ def _tv_totals(study: AiringStudy, air: DataFrame) -> DataFrame:
 
 
 def _share_frame(study: AiringStudy) -> DataFrame:
+    study.share_pieces()
     aud = _audience(study)
     totals = _tv_totals(study, study.airings())
     return aud.join(totals, on="airing_id", how="left").select(
