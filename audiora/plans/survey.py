@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from audiora.functions.stats import normal_cdf, pct
 from audiora.operators import survey as sv
-from audiora.operators.frames import attach
+from audiora.operators.frames import attach, materialize
 from audiora.sources.tables import Tables
 
 WAVE = 5
@@ -247,7 +247,8 @@ def survey_banner(spark: SparkSession, root: str) -> DataFrame:
     scopes = _project_scope(study)
     targets = banner_targets()
     cells = sv.option_items(study.options, "REGION")
-    rel = study.relevant(scopes)
+    # One pass over the answers: the scope's relevant answers are written once and feed every target.
+    rel = materialize(study.relevant(scopes))
     members = sv.memberships(rel, targets)
     sc = scopes.select("scope", "project_id")
     dist = sv.distribution(rel, members, cells, study.t.survey_weights, sc)

@@ -21,7 +21,7 @@ from audiora.functions.stats import pct, ratio
 from audiora.operators import panel as pn
 from audiora.operators import reach as rc
 from audiora.operators import viewing as vw
-from audiora.operators.frames import attach
+from audiora.operators.frames import attach, materialize
 from audiora.functions.timecodes import research_date_of, epoch_seconds
 from audiora.sources.tables import Tables
 
@@ -47,6 +47,12 @@ class WebStudy:
         self.targets = dict(targets) if targets is not None else {pn.ALL: pn.all_people()}
         self.base = pn.period_middle(first, last)
         self.days = (last - first).days + 1
+        self._pieces: DataFrame | None = None
+
+    def share_pieces(self) -> None:
+        """Write the counted pieces once for jobs that read them in several branches."""
+        if self._pieces is None:
+            self._pieces = materialize(self.pieces())
 
     def panel(self) -> DataFrame:
         return pn.panel_rows(self.t.panel_days, self.first, self.last)
@@ -59,6 +65,8 @@ class WebStudy:
 
     def pieces(self) -> DataFrame:
         """Counted session pieces: ``resp_id, media_id, date, start_s, end_s, session_id, contacts, first_piece``."""
+        if self._pieces is not None:
+            return self._pieces
         s = vw.valid_sessions(
             self.t.media_sessions, self.t.media_catalog, "web", self.first, self.last,
             extra=["session_id", "contacts"],
@@ -119,6 +127,7 @@ def _reach_table(study: WebStudy, reached: DataFrame) -> DataFrame:
 def web_reach(spark: SparkSession, root: str) -> DataFrame:
     """Reach, universe and sample of each web product and of the whole internet."""
     study = WebStudy(spark, root, targets=pn.standard_targets())
+    study.share_pieces()
     reached = study.pieces().select("resp_id", "media_id").distinct()
     r = _reach_table(study, reached)
     return r.select(
@@ -173,6 +182,7 @@ def _period_with_base(study: WebStudy) -> tuple[DataFrame, DataFrame]:
 def web_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Weighted contacts, frequency and GRP of each web product, with the daily mean."""
     study = WebStudy(spark, root)
+    study.share_pieces()
     days, period = _period_with_base(study)
     per = period.groupBy("media_id").agg(
         F.sum(F.col("weight") * F.col("contacts")).alias("ots"), F.sum("weight").alias("reach")
@@ -209,6 +219,7 @@ def days_reached(spark: SparkSession, root: str) -> DataFrame:
 def web_duration(spark: SparkSession, root: str) -> DataFrame:
     """Minutes per person and per user on each web product, over the period and per day."""
     study = WebStudy(spark, root)
+    study.share_pieces()
     days, period = _period_with_base(study)
     per = period.groupBy("media_id").agg(
         F.sum(F.col("weight") * F.col("secs") / 60.0).alias("wm"), F.sum("weight").alias("reach")
@@ -474,6 +485,7 @@ AGE_BANDS = [("4-17", 4, 17), ("18-34", 18, 34), ("35-54", 35, 54), ("55+", 55,
 def demographic_structure(spark: SparkSession, root: str) -> DataFrame:
     """Audience of each web product by sex and by age band, against its audience and the group's internet audience."""
     study = WebStudy(spark, root)
+    study.share_pieces()
     reached = study.pieces().select("resp_id", "media_id").distinct().join(study.base_rows(), on="resp_id")
     labelled = reached.select(
         "resp_id",
@@ -522,6 +534,7 @@ AD_AGENCY = 90
 def media_and_ad_reach(spark: SparkSession, root: str, holding: int = MEDIA_HOLDING, agency: int = AD_AGENCY) -> DataFrame:
     """Joint audience of a group of web products and an agency's online ads, and each side's exclusive part."""
     study = WebStudy(spark, root)
+    study.share_pieces()
     group = study.products().where(F.col("holding_id") == holding).select("media_id")
     _, period = _period_with_base(study)
     media = period.join(group, on="media_id", how="left_semi").groupBy("resp_id").agg(F.sum("contacts").alias("mc"))
