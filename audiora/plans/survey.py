@@ -47,7 +47,8 @@ class SurveyStudy:
         elif waves is not None:
             scope = F.col("wave_id").cast("string")
         else:
-            scope = F.lit("P")
+            # One scope for the whole set; written as an expression of the data so joins on it stay equi-joins.
+            scope = F.when(F.col("project_id").isNotNull(), F.lit("P"))
         return p.select(scope.alias("scope"), "project_id", "wave_id")
 
     def relevant(self, scopes: DataFrame) -> DataFrame:
