@@ -35,8 +35,9 @@ def period_bounds(first: dt.date, last: dt.date) -> tuple[dt.datetime, dt.dateti
 
 
 def media_of_kind(catalog: DataFrame, kind: str | None) -> DataFrame:
+    """Media ids of one kind; the catalogue holds each media_id once."""
     media = catalog if kind is None else catalog.where(F.col("kind") == kind)
-    return media.select("media_id").distinct()
+    return media.select("media_id")
 
 
 def valid_sessions(

@@ -50,7 +50,7 @@ def base_date(first: dt.date = FIRST, last: dt.date = LAST) -> dt.date:
 
 
 def tv_channels(catalog: DataFrame) -> DataFrame:
-    return catalog.where(F.col("kind") == "tv").select("media_id").distinct()
+    return catalog.where(F.col("kind") == "tv").select("media_id")
 
 
 def channel_grid(catalog: DataFrame, labels: list[str], column: str = "target") -> DataFrame:

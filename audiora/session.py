@@ -38,8 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder is not visible to other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if configured and not registered:
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or registered
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
