@@ -37,3 +37,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stack_reports(named: dict[str, DataFrame], label: str = "report") -> DataFrame:
+    """Append labelled reports whose columns differ; missing columns are null."""
+    out = None
+    for name, df in named.items():
+        part = df.withColumn(label, F.lit(name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def unpivot_report(df: DataFrame, ids: list[str], stats: list[str], name: str = "statistic", value: str = "value") -> DataFrame:
+    """Move statistic columns to rows: one row per id and statistic."""
+    return df.select(*ids, *[F.col(s).cast("double").alias(s) for s in stats]).unpivot(ids, stats, name, value)

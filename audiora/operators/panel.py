@@ -84,3 +84,23 @@ def week_slices(first: dt.date, last: dt.date) -> list[tuple[dt.date, dt.date]]:
         out.append((max(monday, first), min(sunday, last)))
         day = sunday + dt.timedelta(days=1)
     return out
+
+
+def filter_dates(df: DataFrame, ranges: list[tuple[dt.date, dt.date]], column: str = "date") -> DataFrame:
+    """Rows whose date falls in any of the inclusive ranges (an OR of ``between``, pushed to the scan)."""
+    cond = F.lit(False)
+    for lo, hi in ranges:
+        cond = cond | F.col(column).between(F.lit(lo), F.lit(hi))
+    return df.where(cond)
+
+
+def filter_calendar(df: DataFrame, weekdays: list[int] | None = None, day_types: DataFrame | None = None,
+                    kinds: list[str] | None = None, column: str = "date") -> DataFrame:
+    """Rows on chosen weekdays (1 Monday to 7 Sunday) and, with a ``(date, day_type)`` calendar, chosen day types."""
+    out = df
+    if weekdays:
+        out = out.where((F.weekday(F.col(column)) + 1).isin(list(weekdays)))
+    if day_types is not None and kinds:
+        days = day_types.where(F.col("day_type").isin(list(kinds))).select(F.col("date").alias(column))
+        out = out.join(F.broadcast(days), on=column, how="left_semi")
+    return out

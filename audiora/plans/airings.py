@@ -551,3 +551,22 @@ def spot_report(spark: SparkSession, root: str) -> DataFrame:
     rows = spark.read.parquet(path)
     export_report(rows, out, request, sep=";")
     return rows
+
+
+def filter_airings(airings: DataFrame, program: Column | None = None, ad_break: Column | None = None,
+                   ad: Column | None = None) -> DataFrame:
+    """Spots that pass separate predicates on themselves, their break and their programme.
+
+    The break and programme predicates select parent ids, which the spots
+    then meet through semi-joins on ``break_id`` and ``program_id``.
+    """
+    spots = airings.where(F.col("issue_type") == AD)
+    if ad is not None:
+        spots = spots.where(ad)
+    if ad_break is not None:
+        ok = airings.where((F.col("issue_type") == BREAKS) & ad_break).select(F.col("airing_id").alias("break_id"))
+        spots = spots.join(ok, on="break_id", how="left_semi")
+    if program is not None:
+        ok = airings.where((F.col("issue_type") == PROGRAM) & program).select(F.col("airing_id").alias("program_id"))
+        spots = spots.join(ok, on="program_id", how="left_semi")
+    return spots
