@@ -91,8 +91,11 @@ def union_runs(pieces: DataFrame, keys: list[str], start: str = "start_s", end:
 
     Gaps and islands: a piece opens a new run when it starts after every
     earlier piece of its key has ended. One window pass and one aggregate,
-    both on the same hash partitioning of ``keys``.
+    both on the same hash partitioning of ``keys``. Repeated pieces are
+    removed first with a map-side partial aggregate, so a key flooded with
+    copies of one session never reaches the window as one oversized group.
     """
+    pieces = pieces.select(*keys, start, end).distinct()
     order = Window.partitionBy(*keys).orderBy(start, end)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
