@@ -209,7 +209,7 @@ def load_search_deliveries(spark: SparkSession, root: str, target: str) -> DataF
 
 def search_delivery_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the search deliveries into the shared folder's search table and return it."""
-    return load_search_deliveries(spark, root, f"{job_dir(spark, 'search_table')}/search")
+    return load_search_deliveries(spark, root, f"{job_dir(spark, 'search_table', root)}/search")
 
 
 def pivot_report(spark: SparkSession, root: str) -> DataFrame:

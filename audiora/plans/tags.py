@@ -6,8 +6,6 @@ here are calendar dates of the hit time, not research dates.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +63,5 @@ def tag_hit_stream(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     source = t.path("ad_hits")
     schema = t.ad_hits.schema
-    key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    base = f"{job_dir(spark, 'tag_hit_stream')}/{key}"
+    base = job_dir(spark, "tag_hit_stream", source)
     return run_hit_counts(spark, source, schema, f"{base}/counts", f"{base}/checkpoint", lateness_hours=LATENESS_HOURS)

@@ -740,7 +740,7 @@ def save_segments(segments: DataFrame, path: str) -> DataFrame:
 
 def viewer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Save the viewers and non-viewers of channel 1001 in the first half of the period."""
-    return save_segments(segment_frame(spark, root), f"{job_dir(spark, 'segments')}/channel_{SEGMENT_CHANNEL}")
+    return save_segments(segment_frame(spark, root), f"{job_dir(spark, 'segments', root)}/channel_{SEGMENT_CHANNEL}")
 
 
 def segment_followup(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -58,9 +59,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder under the shared folder, reused by reruns of a job."""
-    return f"{shared_dir(spark)}/{job}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A stable folder under the shared folder, reused by reruns of a job on the same source."""
+    base = f"{shared_dir(spark)}/{job}"
+    if source is None:
+        return base
+    return f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def is_local_path(path: str) -> bool:
