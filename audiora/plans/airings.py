@@ -96,14 +96,26 @@ def airing_contacts(spark: SparkSession, root: str) -> DataFrame:
     return c.select("airing_id", "resp_id", "overlap", "weight", "contact")
 
 
-def audience_frame(study: AiringStudy, targets: Mapping[str, Column], contacts: DataFrame | None = None) -> DataFrame:
-    """Per airing and target: rating, reach, universe and sample (zeros for unwatched airings)."""
+def audience_frame(
+    study: AiringStudy, targets: Mapping[str, Column], contacts: DataFrame | None = None, sales: bool = False
+) -> DataFrame:
+    """Per airing and target: rating, reach, universe and sample (zeros for unwatched airings).
+
+    With ``sales``, the same aggregate also sums the weighted seconds of
+    people in the channel's own buying audience (``swo``), so sales ratings
+    need no second pass over the contacts.
+    """
     c = contacts if contacts is not None else study.contacts()
-    per = pn.with_targets(c, targets).groupBy("airing_id", "target").agg(
+    aggs = [
         F.sum(F.col("weight") * F.col("overlap")).alias("wo"),
         F.sum(F.when(F.col("contact"), F.col("weight"))).alias("reach_w"),
         F.sum(F.when(F.col("contact"), F.col("weight") * F.col("overlap"))).alias("wo_reach"),
-    )
+    ]
+    if sales:
+        media = study.airings().select("airing_id", "media_id")
+        c = c.join(media, on="airing_id", how="inner").join(_buying(study), on="media_id", how="left")
+        aggs.append(F.sum(F.when(buying_target(F.col("sex"), F.col("age")), F.col("weight") * F.col("overlap"))).alias("swo"))
+    per = pn.with_targets(c, targets).groupBy("airing_id", "target").agg(*aggs)
     air = study.airings().select(
         "airing_id", "issue_type", "media_id", "program_id", "break_id", "title_id", "genre", "start_ts",
         "duration", "adate", "standard_seconds", "pricing",
@@ -112,6 +124,8 @@ def audience_frame(study: AiringStudy, targets: Mapping[str, Column], contacts:
     uni = study.daily_universe(targets)
     rtg000 = ratio(F.coalesce("wo", F.lit(0.0)), F.col("duration")) / 1000.0
     j = grid.join(per, on=["airing_id", "target"], how="left").join(uni, on=["target", "adate"], how="left")
+    if sales:
+        j = j.join(_sales_universe(study), on=["media_id", "adate"], how="left")
     return j.select(
         "*",
         rtg000.alias("rtg000"),
@@ -221,32 +235,30 @@ def buying_target(sex: Column, age: Column) -> Column:
     )
 
 
-def _sales(study: AiringStudy, contacts: DataFrame, air: DataFrame) -> DataFrame:
-    """Per spot: rating on its channel's own buying audience."""
-    buy = study.t.media_catalog.select("media_id", "buy_sex", "buy_age_min", "buy_age_max")
-    spots = air.where(F.col("issue_type") == AD).select("airing_id", "media_id", "adate", "duration")
-    in_target = (
-        contacts.join(spots.select("airing_id", "media_id"), on="airing_id", how="inner")
-        .join(buy, on="media_id", how="inner")
-        .where(buying_target(F.col("sex"), F.col("age")))
-    )
-    wo = in_target.groupBy("airing_id").agg(F.sum(F.col("weight") * F.col("overlap")).alias("swo"))
+def _buying(study: AiringStudy) -> DataFrame:
+    return study.t.media_catalog.select("media_id", "buy_sex", "buy_age_min", "buy_age_max")
+
+
+def _sales_universe(study: AiringStudy) -> DataFrame:
+    """Per channel and date: the summed weight of the channel's buying audience (``su``).
+
+    The panel is first reduced to (date, sex, age) weights, a table bounded by
+    the calendar and the age range, before it meets the channels' targets.
+    """
+    buy = _buying(study)
     demo = study.panel().groupBy(F.col("date").alias("adate"), "sex", "age").agg(F.sum("weight").alias("w"))
     per_channel = attach(demo, buy).where(buying_target(F.col("sex"), F.col("age")))
-    uni = per_channel.groupBy("media_id", "adate").agg(F.sum("w").alias("su"))
-    rtg = ratio(F.coalesce("swo", F.lit(0.0)), F.col("duration")) / 1000.0
-    return (
-        spots.join(wo, on="airing_id", how="left")
-        .join(uni, on=["media_id", "adate"], how="left")
-        .select("airing_id", rtg.alias("sales_rtg000"), pct(rtg, F.col("su") / 1000.0).alias("sales_rtg_pct"))
-    )
+    return per_channel.groupBy("media_id", "adate").agg(F.sum("w").alias("su"))
 
 
 def _sales_frame(study: AiringStudy) -> DataFrame:
-    contacts = study.contacts()
-    a = audience_frame(study, all_only(), contacts).drop("target")
-    s = _sales(study, contacts, study.airings())
-    return _spots(a).join(s, on="airing_id", how="left").select(
+    """Spots with their 'All' audience and their sales rating, from one aggregate of the contacts."""
+    a = _spots(audience_frame(study, all_only(), sales=True).drop("target"))
+    sales_rtg000 = ratio(F.coalesce("swo", F.lit(0.0)), F.col("duration")) / 1000.0
+    s = a.withColumn("sales_rtg000", sales_rtg000).withColumn(
+        "sales_rtg_pct", pct(F.col("sales_rtg000"), F.col("su") / 1000.0)
+    )
+    return s.select(
         "*",
         (F.col("sales_rtg_pct") * F.col("standard_seconds") / STANDARD_SECONDS).alias("stand_sales_rtg_pct"),
         pct(F.col("sales_rtg_pct"), F.col("rtg_pct")).alias("sales_affin_pct"),
