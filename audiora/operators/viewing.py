@@ -74,11 +74,12 @@ def split_research_days(rows: DataFrame, start: str = "start_s", end: str = "end
     last_day = F.unix_date(research_date_of(F.col(end) - 1))
     exploded = rows.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
     day_start = F.col("_day").cast("long") * DAY_SECONDS + DAY_START_SECONDS
-    return (
-        exploded.withColumn(start, F.greatest(F.col(start), day_start))
-        .withColumn(end, F.least(F.col(end), day_start + DAY_SECONDS))
-        .withColumn("date", F.date_from_unix_date(F.col("_day")))
-        .drop("_day")
+    others = [c for c in rows.columns if c not in (start, end)]
+    return exploded.select(
+        *others,
+        F.greatest(F.col(start), day_start).alias(start),
+        F.least(F.col(end), day_start + DAY_SECONDS).alias(end),
+        F.date_from_unix_date(F.col("_day")).alias("date"),
     )
 
 

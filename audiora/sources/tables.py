@@ -40,11 +40,16 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        # One reader per table and job: files are listed and footers read once, however often a job refers to it.
+        frames = self.__dict__.setdefault("_frames", {})
+        if name not in frames:
+            frames[name] = read_table(self.spark, self.root, name)
+        return frames[name]
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
