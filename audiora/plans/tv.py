@@ -211,14 +211,6 @@ def viewing_time(spark: SparkSession, root: str, **request) -> DataFrame:
     )
 
 
-def _shares(study: TvStudy, viewing: DataFrame | None = None, cell: list[str] | None = None) -> DataFrame:
-    """Share of each channel's weighted seconds in all TV channels' seconds per target (and cell)."""
-    keys = cell or []
-    ws = study.weighted_seconds(viewing, ["media_id", *keys])
-    total = F.sum("ws").over(Window.partitionBy("target", *keys))
-    return ws.select("media_id", "target", *keys, pct(F.col("ws"), total).alias("share"), "ws")
-
-
 def audience_share(spark: SparkSession, root: str, **request) -> DataFrame:
     """Each TV channel's share of all TV viewing time in the band, per target."""
     study = TvStudy(spark, root, **request)

@@ -27,7 +27,6 @@ from audiora.sources.tables import Tables
 
 FIRST = dt.date(2026, 3, 2)
 LAST = dt.date(2026, 3, 29)
-INTERNET = None
 
 
 class WebStudy:

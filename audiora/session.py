@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -65,12 +64,3 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     if source is None:
         return base
     return f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
