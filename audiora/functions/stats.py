@@ -77,8 +77,8 @@ def nbd_reach_share(mu: Column, p0: Column, mu_target: Column) -> Column:
     keeps the observed reach when nobody or everybody is reached.
     """
     a = nbd_shape(mu, p0)
-    k = mu / a
-    scaled = a * mu_target / mu
+    k = F.try_divide(mu, a)
+    scaled = F.try_divide(a * mu_target, mu)
     nbd = F.lit(1.0) - F.pow(F.lit(1.0) + scaled, -k)
     poisson = F.lit(1.0) - F.exp(-mu_target)
     observed = F.lit(1.0) - p0

@@ -891,7 +891,7 @@ def viewer_groups_by_time(spark: SparkSession, root: str, channel: int = GROUP_C
     pos = _ordered_positions(_viewer_seconds(spark, root, channel))
     total = pos.agg(F.sum("seconds").alias("total"))
     j = attach(pos, total)
-    g = F.ceil((F.col("running") * groups) / F.col("total"))
+    g = F.ceil(F.try_divide(F.col("running") * groups, F.col("total")))
     return j.select("resp_id", "seconds", F.least(F.greatest(g, F.lit(1)), F.lit(groups)).cast("int").alias("group"))
 
 
@@ -1002,9 +1002,9 @@ def nbd_reach(spark: SparkSession, root: str) -> DataFrame:
         base.agg(F.sum("weight").alias("universe")), study.panel().agg(F.sum("weight").alias("u_sum"))
     )
     j = attach(tv_channels(study.t.media_catalog).join(per, "media_id", "left").join(daily, "media_id", "left"), uni)
-    mu = F.coalesce("wc", F.lit(0.0)) / F.col("universe")
-    p0 = F.lit(1.0) - F.coalesce("reach", F.lit(0.0)) / F.col("universe")
-    mu_daily = F.coalesce("daily_sum", F.lit(0.0)) / (F.col("u_sum") / F.lit(float(study.days)))
+    mu = ratio(F.coalesce("wc", F.lit(0.0)), F.col("universe"))
+    p0 = F.lit(1.0) - ratio(F.coalesce("reach", F.lit(0.0)), F.col("universe"))
+    mu_daily = ratio(F.coalesce("daily_sum", F.lit(0.0)), F.col("u_sum") / F.lit(float(study.days)))
     staged = j.select(
         "media_id", "universe", (F.coalesce("reach", F.lit(0.0)) / 1000.0).alias("reach000"),
         mu.alias("mean_contacts"), p0.alias("p0"), mu_daily.alias("mean_contacts_daily"),

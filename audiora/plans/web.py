@@ -229,7 +229,7 @@ def web_duration(spark: SparkSession, root: str) -> DataFrame:
     )
     dates = study.panel().groupBy("date").agg(F.sum("weight").alias("du"))
     daily = daily.join(F.broadcast(dates), on="date", how="inner").groupBy("media_id").agg(
-        F.sum(F.col("dwm") / F.col("du")).alias("per_p_sum"), F.avg(F.col("dwm") / F.col("dreach")).alias("add_per_u")
+        F.sum(ratio(F.col("dwm"), F.col("du"))).alias("per_p_sum"), F.avg(ratio(F.col("dwm"), F.col("dreach"))).alias("add_per_u")
     )
     uni = study.base_rows().agg(F.sum("weight").alias("universe"))
     out = attach(study.products().select("media_id").join(per, "media_id", "left").join(daily, "media_id", "left"), uni)
