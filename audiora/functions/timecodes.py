@@ -18,8 +18,13 @@ DAY_SECONDS = 86_400
 DAY_START_SECONDS = 5 * 3600
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal; built from text so no time zone of the session or process enters."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _epoch_ntz() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime(1970, 1, 1))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -23,6 +23,7 @@ from audiora.functions.timecodes import (
     DAY_START_SECONDS,
     day_origin,
     epoch_seconds,
+    ntz_literal,
     research_date_of,
 )
 
@@ -57,7 +58,7 @@ def valid_sessions(
     rows = sessions.where(F.col("end_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
     if first is not None and last is not None:
         lo, hi = period_bounds(first, last)
-        rows = rows.where((F.col("end_ts") > F.lit(lo)) & (F.col("start_ts") < F.lit(hi)))
+        rows = rows.where((F.col("end_ts") > ntz_literal(lo)) & (F.col("start_ts") < ntz_literal(hi)))
     rows = rows.join(media_of_kind(catalog, kind), on="media_id", how="left_semi")
     return rows.select(
         "resp_id",

@@ -24,6 +24,7 @@ from audiora.functions.timecodes import (
     clock_seconds,
     epoch_seconds,
     from_epoch_seconds,
+    ntz_literal,
     research_date_of,
 )
 from audiora.operators import panel as pn
@@ -769,7 +770,7 @@ def playback_rating(spark: SparkSession, root: str) -> DataFrame:
     lo, hi = vw.period_bounds(study.first, study.last)
     sess = (
         t.media_sessions.where(F.col("end_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
-        .where(F.col("end_ts") > F.lit(lo))
+        .where(F.col("end_ts") > ntz_literal(lo))
         .join(vw.media_of_kind(t.media_catalog, "tv"), on="media_id", how="left_semi")
     )
     recorded = F.col("playback").isin(1, 2) & F.col("broadcast_ts").isNotNull()

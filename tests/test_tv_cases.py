@@ -149,3 +149,17 @@ def test_viewer_groups_split_like_ntile(spark):
     by_time = {r["resp_id"]: r["group"] for r in tv.viewer_groups_by_time(spark, root).collect()}
     # seconds 120..480, total 2100; running shares 5.7, 14.3, 25.7, 40, 57.1, 77.1, 100
     assert [by_time[i] for i in range(1, 8)] == [1, 1, 1, 2, 2, 3, 3]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    sessions = [session_row(1, 1, A, dt.datetime(2026, 3, 3, 4, 30), dt.datetime(2026, 3, 3, 5, 30))]
+    root = write_tables(spark, media_sessions=(SESSIONS, sessions), media_catalog=(CATALOG, [channel(A)]))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        clock_row = tv.session_clock(spark, root).first()
+        runs = [(r["research_date"], r["seconds"]) for r in tv.viewing_runs(spark, root).orderBy("run_start").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (clock_row["research_date"], clock_row["clock"]) == (DAY, 283000)
+    assert runs == [(DAY, 1800), (DAY + dt.timedelta(days=1), 1800)]
