@@ -214,7 +214,7 @@ def target_profile(spark: SparkSession, root: str) -> DataFrame:
     tu = b.where(F.col("target") == target.name).select("scope", F.col("universe").alias("tu"))
     au = b.where(F.col("target") == allp.name).select("scope", F.col("universe").alias("au"))
     parts = F.split(F.col("cell"), "\u0001")
-    return dist.join(tu, on="scope").join(au, on="scope").select(
+    return dist.join(tu, on="scope", how="left").join(au, on="scope", how="left").select(
         parts.getItem(0).alias("property_sys_name"),
         parts.getItem(1).alias("option_sys_name"),
         "universe",
