@@ -38,20 +38,13 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder; on a cluster the setting is required, since a
     machine-local folder is not visible to other executors.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    registered = spark.sparkContext.getCheckpointDir()
-    if configured and not registered:
-        spark.sparkContext.setCheckpointDir(configured)
-    configured = configured or registered
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="audiora-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return spark.conf.get("spark.checkpoint.dir")
+    if not context.getCheckpointDir():
+        if not configured and not (context.master or "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="audiora-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
