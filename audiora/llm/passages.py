@@ -15,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiora.llm.tables import written
+from audiora.llm.tables import broadcast_if_small, written
 
 SEED_WORDS = 5
 # Of so many seeds in a row at least one is kept.
 WINDOW = 16
 # Seeds on one diagonal further apart than this start a new run.
 MAX_STEP = 3 * WINDOW
-# What a word between two chained runs costs, against 1 for a word inside a run.
-GAP_COST = 0.25
+# What a word between two chained runs costs, in either document, against 1 for a word inside a run.
+GAP_COST = 0.1
 # A passage may begin this many words before its first kept seed.
 MARGIN = 2 * WINDOW
 PAGE_WORDS = 64
@@ -165,8 +165,8 @@ class PrefixMaximum:
 def chain_runs(runs: np.ndarray) -> list[np.ndarray]:
     """Chains of runs (at, earlier_at, steps) that follow each other in both documents, best first.
 
-    A chain scores the words of its runs less GAP_COST for every word between
-    them in either document. The cost is a difference of two sums, one for
+    A chain scores the words of its runs, a window for a single seed, less
+    GAP_COST for every word between them in either document. The cost is a difference of two sums, one for
     each run, so the best predecessor is a prefix maximum over earlier_at.
     """
     if len(runs) == 1:
@@ -185,8 +185,9 @@ def chain_runs(runs: np.ndarray) -> list[np.ndarray]:
         else:
             value, source = reached.before(ranks[other[i]])
             gain = value - offset - GAP_COST * (begin[i] + other[i])
-            score[i] = steps[i] + SEED_WORDS + max(gain, 0.0) if source >= 0 else steps[i] + SEED_WORDS
-            previous[i] = source if source >= 0 and gain > 0 else -1
+            linked = source >= 0 and gain > 0
+            score[i] = steps[i] + WINDOW + (gain if linked else 0.0)
+            previous[i] = source if linked else -1
     free, chains = [True] * len(runs), []
     for i in sorted(range(len(runs)), key=lambda i: -score[i]):
         links = []
@@ -377,7 +378,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.8
     pages = (
         docs.filter("text is not null")
         .select("doc_id", "text")
-        .join(wanted, F.col("doc_id") == F.col("wanted_id"))
+        .join(broadcast_if_small(wanted, F.size("pages")), F.col("doc_id") == F.col("wanted_id"))
         .select("doc_id", "text", "pages")
         .mapInArrow(_emit_pages, "page_doc long, page long, words binary")
         .withColumnRenamed("page", "page_number")
@@ -433,5 +434,5 @@ def cut_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.8) -
             pa.string(),
         )
 
-    cut = docs.join(cuts, F.col("doc_id") == F.col("_cut_id"), "left").withColumn("text", shorten("text", "_cuts"))
+    cut = docs.join(broadcast_if_small(cuts, 2 * F.size("_cuts")), F.col("doc_id") == F.col("_cut_id"), "left").withColumn("text", shorten("text", "_cuts"))
     return cut.filter(F.col("_cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_cut_id", "_cuts")

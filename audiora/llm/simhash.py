@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiora.llm.components import component_roots
-from audiora.llm.tables import written
+from audiora.llm.tables import broadcast_if_small, written
 
 HASH_SEED = 42
 HALF_BITS = 32
@@ -219,5 +219,4 @@ def keep_one_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) ->
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     dropped = written(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_dropped_id")), "near-duplicates")
-    kept = docs.join(dropped, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
-    return kept
+    return docs.join(broadcast_if_small(dropped), F.col("doc_id") == F.col("_dropped_id"), "left_anti")

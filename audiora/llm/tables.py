@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audiora.session import new_run_dir
 
@@ -20,3 +21,13 @@ def written(frame: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(frame.sparkSession, job)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, cells: Column | int = 1, max_cells: int = 2_000_000) -> DataFrame:
+    """Mark a written table for a broadcast join if it holds few enough values; else Spark shuffles both sides.
+
+    ``cells`` says how many values a row holds. Joining long texts with a small
+    table this way keeps the texts where they are.
+    """
+    total = table.agg(F.sum(F.lit(cells) if isinstance(cells, int) else cells)).first()[0] or 0
+    return F.broadcast(table) if total <= max_cells else table
