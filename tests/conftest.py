@@ -6,7 +6,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -23,10 +22,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=8, app="audiora-tests")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        path = tempfile.mkdtemp(prefix="audiora-tests-")
-        session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
