@@ -92,12 +92,12 @@ def union_runs(pieces: DataFrame, keys: list[str], start: str = "start_s", end:
     """Merge overlapping or touching intervals of each key into maximal runs.
 
     Gaps and islands: a piece opens a new run when it starts after every
-    earlier piece of its key has ended. One window pass and one aggregate,
-    both on the same hash partitioning of ``keys``. Repeated pieces are
-    removed first with a map-side partial aggregate, so a key flooded with
-    copies of one session never reaches the window as one oversized group.
+    earlier piece of its key has ended. Keys with a person are dealt out by
+    person once; removing repeats, the window, the aggregate and the caller's
+    sums per person all use that partitioning.
     """
-    pieces = pieces.select(*keys, start, end).distinct()
+    pieces = pieces.select(*keys, start, end)
+    pieces = (pieces.repartition("resp_id") if "resp_id" in keys else pieces).distinct()
     order = Window.partitionBy(*keys).orderBy(start, end)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, 0)

@@ -18,7 +18,7 @@ from audiora.functions.stats import pct
 from audiora.operators import search as ops
 from audiora.session import job_dir, new_run_dir
 from audiora.sources import deliveries
-from audiora.sources.sinks import export_report, replace_partitions
+from audiora.sources.sinks import export_report, read_report, replace_partitions
 from audiora.sources.tables import Tables
 
 REPORT_FIRST_MONTH = dt.date(2025, 10, 1)
@@ -152,7 +152,7 @@ def share_of_search_report(spark: SparkSession, root: str) -> DataFrame:
         "source": root,
     }
     export_report(report, out, request, sep=";")
-    return spark.read.option("header", True).option("sep", ";").schema(report.schema).csv(f"{out}/data")
+    return read_report(spark, out, report.schema, sep=";")
 
 
 def search_delivery_inventory(spark: SparkSession, root: str) -> DataFrame:

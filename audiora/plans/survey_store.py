@@ -10,8 +10,6 @@ in full when delivered.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +70,7 @@ def load_delivery(
 
 def new_store(spark: SparkSession, job: str) -> PartitionedStore:
     """An empty store in a new folder of the shared location."""
-    return PartitionedStore(spark, f"{job}_{uuid.uuid4().hex[:12]}", new_run_dir(spark, job))
+    return PartitionedStore(spark, new_run_dir(spark, job))
 
 
 def survey_delivery_load(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +81,7 @@ def survey_delivery_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_projects(store: PartitionedStore, project_ids: list[int]) -> DataFrame:
-    """Drop the projects' partitions from all three fact tables; return rows held per table and project."""
+    """Let go of the projects' partitions in all three fact tables; return rows held per table and project."""
     for table in FACT_TABLES:
         store.drop_partitions(table, project_ids)
     held = [

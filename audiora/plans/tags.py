@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from audiora.functions.calendar import week_monday
 from audiora.session import job_dir, new_run_dir
-from audiora.sources.sinks import export_report
+from audiora.sources.sinks import export_report, read_report
 from audiora.sources.tables import Tables
 from audiora.streaming.tag_hits import LATENESS_HOURS, run_hit_counts
 
@@ -26,11 +26,8 @@ def tag_hits(hits: DataFrame, by: list) -> DataFrame:
 def tag_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hit counts by calendar date, ad, partner, city and device."""
     h = Tables(spark, root).ad_hits
-    counts = tag_hits(h.withColumn("date", F.to_date("ts")), ["date", "ad_id", "partner", "city", "device"])
-    campaigns = h.groupBy("ad_id").agg(F.first("campaign_id").alias("campaign_id"))
-    return counts.join(campaigns, on="ad_id", how="left").select(
-        "date", "ad_id", "campaign_id", "partner", "city", "device", "hits"
-    )
+    # An ad belongs to one campaign, so the campaign splits no group.
+    return tag_hits(h.withColumn("date", F.to_date("ts")), ["date", "ad_id", "campaign_id", "partner", "city", "device"])
 
 
 EXPORT_KEYS = ["week", "campaign_id", "ad_id", "partner", "tag", "country", "province", "city", "device"]
@@ -53,9 +50,7 @@ def tag_hit_export(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "tag_hit_export")
     request = {"report": "tag_hits_weekly", "keys": EXPORT_KEYS, "max_rows_per_file": EXPORT_ROWS_PER_FILE, "source": root}
     export_report(report, out, request, sep="\t", max_records_per_file=EXPORT_ROWS_PER_FILE)
-    return (
-        spark.read.option("header", True).option("sep", "\t").schema(report.schema).csv(f"{out}/data")
-    )
+    return read_report(spark, out, report.schema, sep="\t")
 
 
 def tag_hit_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -64,4 +59,5 @@ def tag_hit_stream(spark: SparkSession, root: str) -> DataFrame:
     source = t.path("ad_hits")
     schema = t.ad_hits.schema
     base = job_dir(spark, "tag_hit_stream", source)
-    return run_hit_counts(spark, source, schema, f"{base}/counts", f"{base}/checkpoint", lateness_hours=LATENESS_HOURS)
+    # As a pattern the path may be a single file or a folder of files.
+    return run_hit_counts(spark, f"{source[:-1]}[{source[-1]}]", schema, f"{base}/counts", f"{base}/checkpoint", lateness_hours=LATENESS_HOURS)

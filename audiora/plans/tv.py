@@ -31,8 +31,8 @@ from audiora.operators import panel as pn
 from audiora.operators import reach as rc
 from audiora.operators import viewing as vw
 from audiora.operators.frames import attach, materialize, one_row
-from audiora.session import job_dir, new_run_dir
-from audiora.sources.sinks import export_report
+from audiora.session import new_run_dir
+from audiora.sources.sinks import export_report, read_report
 from audiora.sources.tables import Tables
 
 FIRST = dt.date(2026, 3, 2)
@@ -295,15 +295,17 @@ def total_tv(spark: SparkSession, root: str, **request) -> DataFrame:
     study = TvStudy(spark, root, **request)
     v = study.viewing(by_media=False).withColumn("medium", F.lit("tv"))
     both = study.rating_and_reach(v, cell=["medium"]).drop("medium")
+    targets = spark.createDataFrame([(name,) for name in study.targets], "target string")
     return (
-        both.join(F.broadcast(study.universe()), on="target", how="left")
+        targets.join(both, on="target", how="left")
+        .join(F.broadcast(study.universe()), on="target", how="left")
         .join(F.broadcast(study.base_universe()), on="target", how="left")
         .select(
             "target",
             *[
                 c.alias("ttv_" + n)
                 for c, n in zip(
-                    _rating_columns(F.col("ws"), F.col("u_sum"), study.days, study.band_length),
+                    _rating_columns(F.coalesce("ws", F.lit(0.0)), F.col("u_sum"), study.days, study.band_length),
                     ["rtg000", "rtg_pct"],
                 )
             ],
@@ -726,14 +728,14 @@ def segment_frame(
 
 
 def save_segments(segments: DataFrame, path: str) -> DataFrame:
-    """Write a segment table for reuse as a target in later periods, partitioned by segment."""
-    segments.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("segment").parquet(path)
+    """Write a new segment table for reuse as a target in later periods, partitioned by segment."""
+    segments.write.partitionBy("segment").parquet(path)
     return segments.sparkSession.read.parquet(path).select("segment", "resp_id")
 
 
 def viewer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Save the viewers and non-viewers of channel 1001 in the first half of the period."""
-    return save_segments(segment_frame(spark, root), f"{job_dir(spark, 'segments', root)}/channel_{SEGMENT_CHANNEL}")
+    return save_segments(segment_frame(spark, root), new_run_dir(spark, f"segments/channel_{SEGMENT_CHANNEL}"))
 
 
 def segment_followup(spark: SparkSession, root: str) -> DataFrame:
@@ -979,7 +981,7 @@ def tv_channel_report(spark: SparkSession, root: str) -> DataFrame:
         "source": root,
     }
     export_report(report, out, request, sep=";")
-    return spark.read.option("header", True).option("sep", ";").schema(report.schema).csv(f"{out}/data")
+    return read_report(spark, out, report.schema, sep=";")
 
 
 def nbd_reach(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,19 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+# Text comes back as it was: no trimming, quotes doubled, line breaks inside
+# quotes, and null told apart from the empty text.
+TEXT_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": r"\N",
+    "lineSep": "\n",
+}
 
 
 def write_request(spark: SparkSession, path: str, request: dict[str, Any]) -> None:
@@ -44,7 +57,7 @@ def export_report(
     for field in df.schema.fields:
         if field.dataType.typeName() == "array":
             out = out.withColumn(field.name, F.array_join(F.col(field.name), "|"))
-    writer = out.write.mode("overwrite").option("header", True).option("sep", sep)
+    writer = out.write.mode("overwrite").options(**TEXT_FORMAT, sep=sep)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     if partition_by:
@@ -54,6 +67,11 @@ def export_report(
     return path
 
 
+def read_report(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Read the rows of an exported report back."""
+    return spark.read.options(**TEXT_FORMAT, sep=sep, multiLine=True).schema(schema).csv(f"{path}/data")
+
+
 def replace_partitions(df: DataFrame, path: str, key: str | list[str]) -> bool:
     """Replace the partitions of ``key`` present in ``df``; keep all others.
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import subprocess
+import sys
 import tempfile
-import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from audiora.plans import search
 from audiora.plans.survey_store import delete_projects, load_delivery
+from audiora.sources.sinks import export_report, read_report
 from audiora.sources.store import PartitionedStore
 from audiora.streaming.tag_hits import run_hit_counts
 from tests.tables import AD_HITS, write_tables
@@ -62,8 +65,7 @@ BIG = 9007199254741015  # above 2**53
 
 
 def _store(spark):
-    name = f"t_{uuid.uuid4().hex[:8]}"
-    return PartitionedStore(spark, name, tempfile.mkdtemp(prefix="audiora-store-") + "/" + name)
+    return PartitionedStore(spark, tempfile.mkdtemp(prefix="audiora-store-"))
 
 
 def _delivery(spark, answers, weights):
@@ -104,6 +106,42 @@ def test_survey_load_audit_reload_and_delete(spark):
     ]
 
 
+OTHER_SESSION = """
+import sys
+from audiora.plans.survey_store import delete_projects, load_delivery
+from audiora.session import build_session
+from audiora.sources.store import PartitionedStore
+spark = build_session("local[2]", 2)
+store = PartitionedStore(spark, sys.argv[1])
+answers, weights = store.table("answer").where("project_id = 7"), store.table("weight").where("project_id = 7")
+load_delivery(store, answers.unionByName(answers), weights, store.table("projects"), store.table("options"))
+delete_projects(store, [8])
+"""
+
+
+def test_another_session_reloads_and_deletes_what_was_loaded_here(spark):
+    location = tempfile.mkdtemp(prefix="audiora-store-")
+    store = PartitionedStore(spark, location)
+    answers = [(p, 1, 101, 1, None, None, None, False) for p in (7, 8, 9)]
+    a, w, p, o = _delivery(spark, answers, [(7, 1, 1.5), (8, 1, 2.0)])
+    load_delivery(store, a, w, p, o).count()
+    # A load that stopped before it was noted changes nothing.
+    a.write.partitionBy("project_id").parquet(f"{location}/answer/load=load-stopped")
+    assert {r["project_id"]: r["rows"] for r in store.counts("answer").collect()} == {7: 1, 8: 1, 9: 1}
+    subprocess.run([sys.executable, "-c", OTHER_SESSION, location], check=True, timeout=300)
+    assert {r["project_id"]: r["rows"] for r in store.counts("answer").collect()} == {7: 2, 9: 1}
+    assert [r["project_id"] for r in store.counts("weight").collect()] == [7]
+    assert store.table("projects").count() == 2
+
+
+@pytest.mark.parametrize("sep", [",", ";", "\t"])
+def test_exported_text_comes_back_as_it_was(spark, sep):
+    texts = [" lead", "trail ", "", None, "two\nlines", 'say "hi"', f"a{sep}b", "back\\slash", "ü"]
+    report = spark.createDataFrame(list(enumerate(texts)), "n int, tag string")
+    path = export_report(report, tempfile.mkdtemp(prefix="audiora-export-"), {"report": "tags"}, sep=sep)
+    assert [r["tag"] for r in read_report(spark, path, report.schema, sep=sep).orderBy("n").collect()] == texts
+
+
 def _hit(hit_id, ts, received, campaign=5):
     return (hit_id, ts, received, 1, campaign, 2, 3, "p", "tag", "urban", "RU", "prov", "city", "mobile", 2, None)
 
@@ -126,3 +164,17 @@ def test_stream_counts_late_hits_and_survives_restart(spark):
     assert [(r["date"], r["hits"], r["late_dropped"]) for r in second] == [(day.date(), 3, 1)]
     again = run_hit_counts(spark, f"{source}/*", schema, f"{work}/counts", f"{work}/cp").collect()
     assert [(r["hits"], r["late_dropped"]) for r in again] == [(3, 1)]
+
+
+def test_stream_counts_do_not_depend_on_the_layout_of_the_files(spark, sf0001):
+    hits = spark.read.parquet(f"{sf0001}/ad_hits.parquet")
+    layouts = {"one": hits.coalesce(1), "mixed": hits.repartition(6), "ordered": hits.repartitionByRange(6, F.col("received_ts").desc())}
+    results = []
+    for name, rows in layouts.items():
+        work = tempfile.mkdtemp(prefix="audiora-stream-")
+        rows.write.parquet(f"{work}/{name}")
+        got = run_hit_counts(spark, f"{work}/{name}", hits.schema, f"{work}/table", f"{work}/cp", files_per_trigger=2)
+        results.append(sorted(map(tuple, got.collect())))
+    late = F.col("received_ts") > F.col("ts") + F.expr("interval 48 hours")
+    plain = hits.dropDuplicates(["hit_id"]).groupBy(F.to_date("ts"), "campaign_id").agg(F.count_if(~late), F.count_if(late)).collect()
+    assert results == [sorted(tuple(r) for r in plain if r[2])] * 3
