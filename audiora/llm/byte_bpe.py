@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audiora.llm.tables import small_slices
+
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,11 +36,16 @@ class Codec:
         self._encoding = tiktoken.Encoding(
             "texts", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
         )
-        self._whole = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=merges, special_tokens={})
+        self._merges = merges
         spaces = SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}")
         spaces = spaces.replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}")
         self._pieces = regex.compile(spaces)
 
+    @cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        """Takes its whole input for one piece; only huge runs need it."""
+        return tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=self._merges, special_tokens={})
+
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         return b"".join(self._encode_part(part) for part in parts(text))
@@ -87,9 +95,10 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text") -> DataFra
     ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = codec(ranks.value)
-        return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+        for texts in small_slices(batches):
+            yield pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
 
     encoded = docs.withColumn("token_ids", encode(F.col(text)))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
@@ -100,8 +109,9 @@ def decode_ids(tokens: DataFrame, rank_file: str, ids: str = "token_ids") -> Dat
     ranks = tokens.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     @F.arrow_udf("binary")
-    def decode(packed: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = codec(ranks.value)
-        return pa.array([None if not p.is_valid else decoder.decode(p.as_py()) for p in packed], pa.binary())
+        for packed in small_slices(batches):
+            yield pa.array([None if not p.is_valid else decoder.decode(p.as_py()) for p in packed], pa.binary())
 
     return tokens.withColumn("decoded", decode(F.col(ids)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiora.llm.tables import broadcast_if_small, written
+from audiora.llm.tables import broadcast_if_small, small_slices, written
 
 SEED_WORDS = 5
 # Of so many seeds in a row at least one is kept.
@@ -68,8 +68,14 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return kept, values[kept]
 
 
-def _emit_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _short_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def _emit_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _short_batches(batches):
         out = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             places, values = seeds(word_hashes(text.as_py()))
@@ -300,7 +306,7 @@ def good_stretches(matched: np.ndarray, min_words: int, min_share: float) -> lis
 
 
 def _emit_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _short_batches(batches):
         rows = []
         for doc_id, text, pages in zip(batch["doc_id"].to_pylist(), batch["text"], batch["pages"].to_pylist()):
             hashes = (word_hashes(text.as_py()) >> np.uint64(32)).astype(np.uint32)
@@ -425,14 +431,12 @@ def cut_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.8) -
     )
 
     @F.arrow_udf("string")
-    def shorten(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array(
-            [
-                _without(t.as_py(), [(c["a"], c["b"]) for c in cut.as_py()]) if t.is_valid and cut.is_valid else t.as_py()
-                for t, cut in zip(texts, cuts)
-            ],
-            pa.string(),
-        )
+    def shorten(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in small_slices(batches):
+            pairs = zip(texts.to_pylist(), spans.to_pylist())
+            yield pa.array([_without(t, [(c["a"], c["b"]) for c in cut]) if t and cut else t for t, cut in pairs], pa.string())
 
+    # Spark would evaluate the function again for the filter below if it took it for deterministic.
+    shorten = shorten.asNondeterministic()
     cut = docs.join(broadcast_if_small(cuts, 2 * F.size("_cuts")), F.col("doc_id") == F.col("_cut_id"), "left").withColumn("text", shorten("text", "_cuts"))
     return cut.filter(F.col("_cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_cut_id", "_cuts")

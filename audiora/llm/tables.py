@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ def written(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def small_slices(batches: Iterator, rows: int = 256) -> Iterator:
+    """Cut the Arrow columns that a function gets into short stretches, so that its results don't pile up in memory."""
+    for columns in batches:
+        several = isinstance(columns, tuple)
+        for at in range(0, len(columns[0] if several else columns), rows):
+            yield tuple(c.slice(at, rows) for c in columns) if several else columns.slice(at, rows)
+
+
 def broadcast_if_small(table: DataFrame, cells: Column | int = 1, max_cells: int = 2_000_000) -> DataFrame:
     """Mark a written table for a broadcast join if it holds few enough values; else Spark shuffles both sides.
 
