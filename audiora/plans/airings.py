@@ -143,20 +143,21 @@ def all_only() -> dict[str, Column]:
     return {pn.ALL: pn.all_people()}
 
 
-def _audience(study: AiringStudy) -> DataFrame:
-    return audience_frame(study, all_only()).drop("target")
+def airing_frame(study: AiringStudy, contacts: DataFrame | None = None) -> DataFrame:
+    """Every airing with its audience among all people."""
+    return audience_frame(study, all_only(), contacts).drop("target")
 
 
 def airing_audience(spark: SparkSession, root: str) -> DataFrame:
     """Rating, reach, universe and sample of every programme, break and spot."""
-    a = _audience(AiringStudy(spark, root))
+    a = airing_frame(AiringStudy(spark, root))
     return a.select(
         "airing_id", "issue_type", "duration", "rtg000", "rtg_pct", "reach000", "reach_pct", "universe000", "sample",
         F.lit(1).cast("long").alias("quantity"),
     )
 
 
-def _tv_totals(study: AiringStudy, air: DataFrame) -> DataFrame:
+def tv_totals(study: AiringStudy, air: DataFrame) -> DataFrame:
     """Per airing: weighted seconds of all TV viewing (one union per person) while it aired."""
     union = study.runs(by_media=False).join(
         study.panel().select("resp_id", "date", "weight"), on=["resp_id", "date"], how="inner"
@@ -166,8 +167,8 @@ def _tv_totals(study: AiringStudy, air: DataFrame) -> DataFrame:
 
 def _share_frame(study: AiringStudy) -> DataFrame:
     study.share_pieces()
-    aud = _audience(study)
-    totals = _tv_totals(study, study.airings())
+    aud = airing_frame(study)
+    totals = tv_totals(study, study.airings())
     return aud.join(totals, on="airing_id", how="left").select(
         "*",
         pct(F.coalesce("wo", F.lit(0.0)), F.col("total")).alias("share"),
@@ -182,7 +183,7 @@ def airing_share(spark: SparkSession, root: str) -> DataFrame:
 
 def airing_time(spark: SparkSession, root: str) -> DataFrame:
     """Viewing time of each airing per person and per viewer, and its fidelity."""
-    a = _audience(AiringStudy(spark, root))
+    a = airing_frame(AiringStudy(spark, root))
     taud = F.coalesce("wo", F.lit(0.0)) / 60.0
     atv_reach = ratio(F.col("wo_reach") / 60.0, F.col("reach_w"))
     return a.select(
@@ -200,7 +201,7 @@ def _spots(a: DataFrame) -> DataFrame:
 
 def spot_by_parent(spark: SparkSession, root: str) -> DataFrame:
     """Each spot measured over its ad break's and its programme's time."""
-    a = _audience(AiringStudy(spark, root))
+    a = airing_frame(AiringStudy(spark, root))
     parent = a.select("airing_id", "rtg000", "reach000")
     brk = parent.select(F.col("airing_id").alias("break_id"), F.col("rtg000").alias("break_rtg000"), F.col("reach000").alias("break_reach000"))
     prg = parent.select(F.col("airing_id").alias("program_id"), F.col("rtg000").alias("program_rtg000"), F.col("reach000").alias("program_reach000"))
@@ -212,7 +213,8 @@ def spot_by_parent(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _standard(a: DataFrame) -> DataFrame:
+def standard_ratings(a: DataFrame) -> DataFrame:
+    """Spots with their ratings converted to the standard length."""
     return a.select(
         "*",
         (F.col("rtg_pct") * F.col("standard_seconds") / STANDARD_SECONDS).alias("stand_rtg_pct"),
@@ -222,7 +224,7 @@ def _standard(a: DataFrame) -> DataFrame:
 
 def standard_rating(spark: SparkSession, root: str) -> DataFrame:
     """Spot ratings standardised to a 20-second spot, by catalogue and by aired length."""
-    a = _standard(_spots(_audience(AiringStudy(spark, root))))
+    a = standard_ratings(_spots(airing_frame(AiringStudy(spark, root))))
     return a.select("airing_id", "rtg_pct", "stand_rtg_pct", "stand_rtg_pct_real")
 
 
@@ -251,7 +253,7 @@ def _sales_universe(study: AiringStudy) -> DataFrame:
     return per_channel.groupBy("media_id", "adate").agg(F.sum("w").alias("su"))
 
 
-def _sales_frame(study: AiringStudy) -> DataFrame:
+def sales_frame(study: AiringStudy) -> DataFrame:
     """Spots with their 'All' audience and their sales rating, from one aggregate of the contacts."""
     a = _spots(audience_frame(study, all_only(), sales=True).drop("target"))
     sales_rtg000 = ratio(F.coalesce("swo", F.lit(0.0)), F.col("duration")) / 1000.0
@@ -267,7 +269,7 @@ def _sales_frame(study: AiringStudy) -> DataFrame:
 
 def sales_rating(spark: SparkSession, root: str) -> DataFrame:
     """Each spot rated on its channel's own buying audience."""
-    s = _sales_frame(AiringStudy(spark, root))
+    s = sales_frame(AiringStudy(spark, root))
     return s.select("airing_id", "sales_rtg000", "sales_rtg_pct", "stand_sales_rtg_pct", "sales_affin_pct")
 
 
@@ -313,7 +315,7 @@ def spot_product_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _spot_measures(study: AiringStudy) -> DataFrame:
-    a = _standard(_spots(_audience(study)))
+    a = standard_ratings(_spots(airing_frame(study)))
     cost = spot_cost_frame(study.t.airings).select("airing_id", "consolidated_rub")
     return a.join(cost, on="airing_id", how="left")
 
@@ -368,7 +370,7 @@ def series_rank(spark: SparkSession, root: str, min_airings: int = 10) -> DataFr
 
 
 def _programme_ratings(study: AiringStudy) -> DataFrame:
-    return _audience(study).where(F.col("issue_type") == PROGRAM)
+    return airing_frame(study).where(F.col("issue_type") == PROGRAM)
 
 
 def top_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
@@ -533,8 +535,8 @@ def reach_build_up(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spot_report_frame(study: AiringStudy) -> DataFrame:
-    s = _sales_frame(study)
-    m = _standard(s)
+    s = sales_frame(study)
+    m = standard_ratings(s)
     cost = spot_cost_frame(study.t.airings).select("airing_id", "consolidated_rub")
     lists = study.t.airings.where(F.col("issue_type") == AD).select(
         "airing_id", F.sort_array(F.array_distinct("advertisers")).alias("advertisers")

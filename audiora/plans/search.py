@@ -99,6 +99,32 @@ def search_demography_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def search_audience_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Search volume, structure and share of search of each gated brand-month by sex, age, income and region."""
+    rows = _joined_demography(spark, root)
+    passing = _gate(rows).select(*ops.BRAND_CELL)
+    attributes = ["sex", "age_group", "income", "region"]
+    # Queries are added up per crossed cell first, so that only these few rows are repeated per attribute.
+    crossed = rows.groupBy(*ops.BRAND_CELL, *attributes).agg(F.sum("weight").alias("w"))
+    split = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes])
+    cells = (
+        crossed.select(*ops.BRAND_CELL, "w", F.explode(split).alias("cell"))
+        .where(F.col("cell.value").isNotNull())
+        .groupBy(*ops.BRAND_CELL, "cell.attribute", "cell.value")
+        .agg(F.sum("w").alias("w"))
+    )
+    of_brand = F.sum("w").over(Window.partitionBy(*ops.BRAND_CELL, "attribute"))
+    of_value = F.sum("w").over(Window.partitionBy(*ops.CELL, "attribute", "value"))
+    return cells.select(
+        *ops.BRAND_CELL,
+        "attribute",
+        "value",
+        (F.col("w") / 1000.0).alias("qcnt000"),
+        pct(F.col("w"), of_brand).alias("pct"),
+        pct(F.col("w"), of_value).alias("sos_pct"),
+    ).join(passing, on=ops.BRAND_CELL, how="left_semi")
+
+
 def pooled_brand_share(
     spark: SparkSession, root: str, first_id: int = POOL_FIRST_BRAND_ID, last_id: int = POOL_LAST_BRAND_ID
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from audiora.functions.stats import normal_cdf, pct
 from audiora.operators import survey as sv
 from audiora.operators.frames import attach, materialize
+from audiora.sources.sinks import saved_report
 from audiora.sources.tables import Tables
 
 WAVE = 5
@@ -276,6 +277,69 @@ def survey_banner(spark: SparkSession, root: str) -> DataFrame:
     return mask_small_samples(out, "sample", ["universe", "col_pct", "row_pct", "affinity"])
 
 
+BRAND_PROPERTIES = ("BRAND_AWARE", "BRAND_USE", "BRAND_INTENT")
+
+
+def brand_health_targets() -> list[sv.Target]:
+    women = sv.Clause("SEX", ("FEMALE",))
+    return [
+        sv.everyone("All"),
+        sv.Target("F30-60", (women, sv.Clause("AGE", lo="A30", hi="A60"))),
+        sv.Target("F25-50", (women, sv.Clause("AGE", lo="A25", hi="A50"))),
+    ]
+
+
+def brand_health_frame(study: SurveyStudy, wave: int = WAVE) -> DataFrame:
+    """Every awareness, use and intent answer by brand for overlapping targets, one scope per project of the wave."""
+    targets = brand_health_targets()
+    scopes = study.scopes_of(wave, per_project=True).select("scope", "project_id")
+    options = study.options.where(F.col("property_sys_name").isin(list(BRAND_PROPERTIES)))
+    cells = options.select("property_option_id", F.struct("property_sys_name", "option_sys_name").alias("cell"))
+    relevant = materialize(study.relevant(scopes))
+    members = sv.memberships(relevant, targets)
+    weights = study.t.survey_weights
+    dist = sv.distribution(relevant, members, cells, weights, scopes, by=["brand_id"], require=["brand_id"])
+    bases = sv.base(members, weights, scopes).select("scope", "target", F.col("universe").alias("target_universe"))
+    everyone = F.col("target") == targets[0].name
+    cell = ["scope", "brand_id", "cell"]
+    known = dist.where(everyone).select(*cell, F.col("universe").alias("all_universe"))
+    all_bases = bases.where(everyone).select("scope", F.col("target_universe").alias("all_target_universe"))
+    col_pct = pct(F.col("universe"), F.col("target_universe"))
+    rows = (
+        known.withColumn("target", F.explode(F.array(*[F.lit(t.name) for t in targets])))
+        .join(dist, on=["target", *cell], how="left")
+        .join(bases, on=["scope", "target"], how="left")
+        .join(all_bases, on="scope")
+        .join(scopes, on="scope")
+        .select(
+            "project_id",
+            "target",
+            "brand_id",
+            "cell.property_sys_name",
+            "cell.option_sys_name",
+            F.coalesce("sample", F.lit(0)).cast("long").alias("sample"),
+            "universe",
+            col_pct.alias("col_pct"),
+            pct(F.col("universe"), F.col("all_universe")).alias("row_pct"),
+            pct(col_pct, pct(F.col("all_universe"), F.col("all_target_universe"))).alias("affinity"),
+        )
+    )
+    return mask_small_samples(rows, "sample", ["universe", "col_pct", "row_pct", "affinity"])
+
+
+def brand_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the brand health report of a survey wave with its request, and return the report rows."""
+    request = {
+        "report": "brand health",
+        "wave": WAVE,
+        "targets": [t.name for t in brand_health_targets()],
+        "properties": list(BRAND_PROPERTIES),
+        "mask_below": MASK_BELOW,
+        "source": root,
+    }
+    return saved_report(brand_health_frame(SurveyStudy(spark, root)), "brand_health_report", request)
+
+
 TREND_WAVES = (1, 2, 3, 4, 5, 6)
 
 

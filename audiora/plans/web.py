@@ -23,6 +23,7 @@ from audiora.operators import reach as rc
 from audiora.operators import viewing as vw
 from audiora.operators.frames import attach, materialize
 from audiora.functions.timecodes import research_date_of, epoch_seconds
+from audiora.sources.sinks import saved_report
 from audiora.sources.tables import Tables
 
 FIRST = dt.date(2026, 3, 2)
@@ -62,13 +63,13 @@ class WebStudy:
     def products(self) -> DataFrame:
         return self.t.media_catalog.where(F.col("kind") == "web")
 
-    def pieces(self) -> DataFrame:
+    def pieces(self, extra: tuple[str, ...] = ()) -> DataFrame:
         """Counted session pieces: ``resp_id, media_id, date, start_s, end_s, session_id, contacts, first_piece``."""
-        if self._pieces is not None:
+        if self._pieces is not None and not extra:
             return self._pieces
         s = vw.valid_sessions(
             self.t.media_sessions, self.t.media_catalog, "web", self.first, self.last,
-            extra=["session_id", "contacts"],
+            extra=["session_id", "contacts", *extra],
         ).withColumn("start_date", research_date_of("start_s"))
         p = vw.in_dates(vw.split_research_days(s), self.first, self.last)
         p = p.withColumn("first_piece", F.col("date") == F.col("start_date")).drop("start_date")
@@ -201,6 +202,61 @@ def web_contacts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def web_frequency_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily contacts of each web product, its mean daily reach, and their ratio."""
+    study = WebStudy(spark, root)
+    days = contacts_by_day(study).join(study.panel().select("resp_id", "date", "weight"), on=["resp_id", "date"])
+    sums = days.groupBy("media_id").agg(
+        F.sum(F.col("weight") * F.col("contacts")).alias("contacts"), F.sum("weight").alias("people")
+    )
+    per_day = F.lit(1000.0 * study.days)
+    return study.products().select("media_id").join(sums, on="media_id", how="left").select(
+        "media_id",
+        (F.coalesce("contacts", F.lit(0.0)) / per_day).alias("ado000"),
+        (F.coalesce("people", F.lit(0.0)) / per_day).alias("adr000"),
+        ratio(F.col("contacts"), F.col("people")).alias("adf"),
+    )
+
+
+def contacts_by_day(study: WebStudy) -> DataFrame:
+    """``contacts`` per person, product and date with a counted session; each session counts where it starts."""
+    sessions = study.pieces().groupBy("resp_id", "media_id", "date", "session_id").agg(
+        F.max(F.when(F.col("first_piece"), F.col("contacts"))).alias("contacts")
+    )
+    return sessions.groupBy("resp_id", "media_id", "date").agg(F.coalesce(F.sum("contacts"), F.lit(0)).alias("contacts"))
+
+
+USE_TYPES = {"desktop_mobile": (1, 2, 3), "desktop": (1,), "mobile": (2, 3)}
+
+
+def site_groups() -> dict[str, Column]:
+    """Named groups of web products, as predicates over the catalogue; they may overlap."""
+    name = F.col("name")
+    return {
+        "portals": name.endswith(".portal"),
+        "portals_sites": name.endswith(".portal") | name.endswith(".site"),
+        "themes_60_67": F.col("theme_id").between(60, 67),
+    }
+
+
+def web_group_reach(spark: SparkSession, root: str, groups: Mapping[str, Column] | None = None) -> DataFrame:
+    """Unduplicated reach of named groups of websites, by type of use."""
+    study = WebStudy(spark, root)
+    groups = site_groups() if groups is None else groups
+    members = pn.with_targets(study.products(), groups, "group_name").select("media_id", "group_name")
+    uses = {name: F.col("use_type").isin(list(types)) for name, types in USE_TYPES.items()}
+    used = study.pieces(extra=("use_type",)).select("resp_id", "media_id", "use_type").distinct().join(members, on="media_id")
+    reached = pn.with_targets(used, uses, "use_types").select("resp_id", "group_name", "use_types").distinct()
+    base = study.base_rows().select("resp_id", "weight")
+    reach = reached.join(base, on="resp_id").groupBy("group_name", "use_types").agg(F.sum("weight").alias("reach"))
+    grid = spark.createDataFrame([(g, u) for g in groups for u in USE_TYPES], "group_name string, use_types string")
+    out = attach(grid.join(reach, on=["group_name", "use_types"], how="left"), base.agg(F.sum("weight").alias("universe")))
+    people = F.coalesce("reach", F.lit(0.0))
+    return out.select(
+        "group_name", "use_types", (people / 1000.0).alias("reach000"), pct(people, F.col("universe")).alias("reach_pct")
+    )
+
+
 def days_reached(spark: SparkSession, root: str) -> DataFrame:
     """Mean active days per person reached, over the period and per week."""
     study = WebStudy(spark, root)
@@ -580,6 +636,59 @@ def ad_campaign_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+AD_LEVELS = {"agency": "agency_id", "brand": "brand_id", "campaign": "campaign_id", "ad": "ad_id"}
+
+
+def post_campaign_frame(study: WebStudy) -> DataFrame:
+    """Reach, contacts and reach by contact count of every agency, brand, campaign and ad.
+
+    Hits are first counted per person and ad; each level adds those counts up
+    again, so the hits are read and shuffled once.
+    """
+    ids = list(AD_LEVELS.values())
+    hits = ad_contacts(study.t.ad_hits, study.panel(), study.first, study.last)
+    per_ad = hits.groupBy("resp_id", *ids).agg(F.count(F.lit(1)).alias("hits"))
+    nodes = F.array(*[F.struct(F.lit(level).alias("level"), F.col(c).alias("node_id")) for level, c in AD_LEVELS.items()])
+    people = (
+        per_ad.select("resp_id", "hits", F.explode(nodes).alias("node"))
+        .where(F.col("node.node_id").isNotNull())
+        .groupBy("resp_id", "node.level", "node.node_id")
+        .agg(F.sum("hits").alias("hits"))
+        .join(study.base_rows().select("resp_id", "weight"), on="resp_id")
+    )
+
+    def reach(first: int, last: int | None = None) -> Column:
+        inside = F.col("hits") >= first if last is None else F.col("hits").between(first, last)
+        return F.sum(F.when(inside, F.col("weight")).otherwise(0.0)) / 1000.0
+
+    agg = people.groupBy("level", "node_id").agg(
+        F.count(F.lit(1)).alias("unw_reach"),
+        reach(1).alias("reach000"),
+        (F.sum(F.col("weight") * F.col("hits")) / 1000.0).alias("ots000"),
+        reach(1, 2).alias("reach_1_2"),
+        reach(3, 4).alias("reach_3_4"),
+        reach(5).alias("reach_5"),
+    )
+    universe = study.base_rows().agg((F.sum("weight") / 1000.0).alias("universe000"))
+    return attach(agg, universe).select(
+        "level", "node_id", "unw_reach", "reach000", pct(F.col("reach000"), F.col("universe000")).alias("reach_pct"),
+        "ots000", "reach_1_2", "reach_3_4", "reach_5",
+    )
+
+
+def post_campaign_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the post-campaign report with its request, and return the report rows."""
+    study = WebStudy(spark, root)
+    request = {
+        "report": "post campaign",
+        "dates": [str(study.first), str(study.last)],
+        "base_day": str(study.base),
+        "levels": list(AD_LEVELS),
+        "source": root,
+    }
+    return saved_report(post_campaign_frame(study), "post_campaign_report", request)
+
+
 def share_of_voice(spark: SparkSession, root: str) -> DataFrame:
     """Each advertised brand's share of weighted online ad contacts, with days on air and reach."""
     study = WebStudy(spark, root)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from audiora.session import new_run_dir
 
 # Text comes back as it was: no trimming, quotes doubled, line breaks inside
 # quotes, and null told apart from the empty text.
@@ -67,6 +68,16 @@ def export_report(
     return path
 
 
+def saved_report(rows: DataFrame, job: str, request: dict[str, Any]) -> DataFrame:
+    """Compute a report once, write it as text with its request in a new folder of the job, and return its rows."""
+    spark = rows.sparkSession
+    folder = new_run_dir(spark, job)
+    rows.write.parquet(f"{folder}/rows")
+    kept = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    export_report(kept, folder, request, sep=";")
+    return kept
+
+
 def read_report(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read the rows of an exported report back."""
     return spark.read.options(**TEXT_FORMAT, sep=sep, multiLine=True).schema(schema).csv(f"{path}/data")

@@ -22,6 +22,8 @@ TABLES = (
     "search_activity",
     "search_socdem",
     "search_brands",
+    "web_hits",
+    "media_rules",
 )
 
 

@@ -4,10 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from audiora.plans import airings, search, survey, tags, tv, web
+from audiora.plans import airings, campaigns, search, survey, tags, tv, tv_detail, web, web_log
 from tests.oracle import compare, compare_bag, duck, sql_for
 
 CASES = {
+    "minute_ratings": (tv_detail.minute_ratings, ["media_id", "minute"]),
+    "total_tv_percent_reach": (tv_detail.total_tv_percent_reach, ["date", "mode", "band"]),
+    "daypart_duplication": (tv_detail.daypart_duplication, ["network_id", "other_network_id"]),
+    "campaign_by_parent": (campaigns.campaign_by_parent, ["advertiser", "basis"]),
+    "spot_cost_per_point": (campaigns.spot_cost_per_point, ["advertiser"]),
+    "spot_totals_by_group": (campaigns.spot_totals_by_group, ["dimension", "value"]),
+    "web_frequency_by_day": (web.web_frequency_by_day, ["media_id"]),
+    "web_group_reach": (web.web_group_reach, ["group_name", "use_types"]),
+    "post_campaign_report": (web.post_campaign_report, ["level", "node_id"]),
+    "classify_hits": (web_log.classify_hits, ["hit_id"]),
+    "web_log_audience": (web_log.web_log_audience, ["date", "media_id"]),
+    "rule_tree_search": (web_log.rule_tree_search, ["rule_id"]),
+    "search_audience_profile": (search.search_audience_profile, ["month", "category3_id", "brand", "attribute", "value"]),
+    "brand_health_report": (survey.brand_health_report, ["project_id", "target", "brand_id", "property_sys_name", "option_sys_name"]),
     "timeband_rating": (tv.timeband_rating, ["media_id", "target"]),
     "cumulative_reach": (tv.cumulative_reach, ["media_id", "target"]),
     "airing_audience": (airings.airing_audience, ["airing_id"]),
