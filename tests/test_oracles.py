@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from audiora.plans import airings, campaigns, search, survey, tags, tv, tv_detail, web, web_log
+from audiora.plans import airings, campaigns, cross_media, search, survey, tags, tv, tv_detail, web, web_log
 from tests.oracle import compare, compare_bag, duck, sql_for
 
 CASES = {
+    "period_average_reach": (cross_media.period_average_reach, ["media_id", "grain"]),
+    "programme_platform_reach": (tv_detail.programme_platform_reach, ["date", "title_id", "platform", "playback"]),
+    "viewing_facts_load": (cross_media.viewing_facts_load, ["resp_id", "media_id", "date"]),
     "minute_ratings": (tv_detail.minute_ratings, ["media_id", "minute"]),
     "total_tv_percent_reach": (tv_detail.total_tv_percent_reach, ["date", "mode", "band"]),
     "daypart_duplication": (tv_detail.daypart_duplication, ["network_id", "other_network_id"]),
