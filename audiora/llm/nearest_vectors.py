@@ -55,7 +55,8 @@ def top_products(
 
     Both inputs have rows (id, v) of whole numbers. Ties go to the smaller id;
     a query with fewer partners gets them all. Shorter vectors are filled up
-    with zeros. Rows that share an id count one by one.
+    with zeros. Vectors that share an id count one by one; of queries that
+    share an id the one with the smallest vector is asked.
 
     A bounded sample of the vectors serves as pivots; every vector joins the
     cell of its nearest pivot. Of each cell only its size and radius are kept.
@@ -128,7 +129,7 @@ def top_products(
 
     block_count = F.element_at(F.array(*map(F.lit, _by_cell(number, blocks, len(pivots)))), F.col("cell") + 1)
     stored = placed.select("id", "v", "cell", F.pmod(F.xxhash64("id", "v"), block_count).cast("int").alias("block"))
-    asked = queries.mapInArrow(route, "id long, v array<long>, cell int, block int")
+    asked = queries.groupBy("id").agg(F.min("v").alias("v")).mapInArrow(route, "id long, v array<long>, cell int, block int")
     best = stored.groupBy("cell", "block").cogroup(asked.groupBy("cell", "block")).applyInArrow(
         solve, "query_id long, vec_id long, score long"
     )

@@ -418,7 +418,8 @@ def cut_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.8) -
 
     The first document with a passage keeps it. Documents that lose all their
     words are left out; all others keep their columns, with the text shortened.
-    Rows with a null text or doc_id stay as they are.
+    Rows with a null text or doc_id stay as they are. Rows that share a doc_id
+    are taken for copies of one text and cut alike.
     """
     found = shared_passages(docs, min_words, min_share)
     # At most one cut per word of the document, however many others share it.

@@ -9,6 +9,8 @@ from audiora.llm.tables import written
 
 # The ring is cut into this many equal cells; virtual nodes sit at cell borders.
 CELLS = 1 << 14
+# The rows of a cell are numbered in so many parts, so that one key's rows don't meet in one task.
+PARTS = 16
 KEY_SEED = 7
 NODE_SEED = 11
 
@@ -75,8 +77,11 @@ def assign_shards(keys: DataFrame, shards: int, key: str = "doc_id", nodes_per_s
     needed, since rows are shuffled once.
     """
     hashed = F.xxhash64(F.lit(KEY_SEED), key)
-    placed = keys.drop("shard", "slot").withColumn("_hash", hashed).withColumn("_cell", _cell(F.col("_hash")))
-    counts = written(placed.groupBy("_cell").agg(F.count(F.lit(1)).alias("keys")), "ring-cells")
+    others = sorted(c for c, kind in keys.dtypes if c not in (key, "shard", "slot") and not kind.startswith("map"))
+    part = F.pmod(F.xxhash64(F.lit(KEY_SEED), key, *others), F.lit(PARTS)).cast("int")
+    placed = keys.drop("shard", "slot").withColumns({"_hash": hashed, "_cell": _cell(hashed), "_part": part})
+    parts = written(placed.groupBy("_cell", "_part").agg(F.count(F.lit(1)).alias("keys")), "ring-cells")
+    counts = parts.groupBy("_cell").agg(F.sum("keys").alias("keys"))
     spark = keys.sparkSession
     nodes = (
         spark.range(shards * nodes_per_shard)
@@ -127,11 +132,17 @@ def assign_shards(keys: DataFrame, shards: int, key: str = "doc_id", nodes_per_s
         ),
         "ring-runs",
     )
-    others = sorted(c for c, kind in keys.dtypes if c not in (key, "shard", "slot") and not kind.startswith("map"))
-    rank = F.row_number().over(Window.partitionBy("_cell").orderBy("_hash", key, *others)) - 1
+    before = F.sum("keys").over(Window.partitionBy("_cell").orderBy("_part")) - F.col("keys")
+    offsets = written(
+        parts.select(F.col("_cell").alias("offset_cell"), F.col("_part").alias("offset_part"), before.alias("offset")), "ring-parts"
+    )
+    within = F.row_number().over(Window.partitionBy("_cell", "_part").orderBy("_hash", key, *others)) - 1
     return (
-        placed.withColumn("_rank", rank)
+        placed.withColumn("_within", within)
+        .join(offsets, (F.col("_cell") == F.col("offset_cell")) & (F.col("_part") == F.col("offset_part")))
+        .withColumn("_rank", F.col("offset") + F.col("_within"))
         .join(pieces, (F.col("_cell") == F.col("piece_cell")) & (F.col("_rank") >= F.col("piece_from")) & (F.col("_rank") < F.col("piece_to")))
         .withColumn("slot", F.col("slot_from") + F.col("_rank"))
-        .drop("_hash", "_cell", "_rank", "piece_cell", "piece_from", "piece_to", "slot_from")
+        .drop("_hash", "_cell", "_part", "_within", "_rank", "offset_cell", "offset_part", "offset")
+        .drop("piece_cell", "piece_from", "piece_to", "slot_from")
     )

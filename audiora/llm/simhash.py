@@ -203,7 +203,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     that share a doc_id count one by one. Rows with a null doc_id can't name
     a group; they get the smallest known id among their fingerprint's links, if any.
     """
-    prints = written(docs.select("doc_id", text_fingerprint(F.col("text"), shingle_words).alias("print")), "fingerprints")
+    return _grouped(docs.select("doc_id", text_fingerprint(F.col("text"), shingle_words).alias("print")), max_bits)
+
+
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Add component_id to rows with doc_id and print."""
+    prints = written(prints, "fingerprints")
     classes = written(prints.groupBy("print").agg(F.min("doc_id").alias("id")), "fingerprint-classes")
     roots = component_roots(near_links(classes.filter("id is not null"), max_bits))
     groups = classes.join(roots, F.col("id") == F.col("node"), "left").select(
@@ -213,10 +218,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents without those that are linked to one with a smaller doc_id.
+    """One document of each group of near-duplicates: the one with the smallest doc_id.
 
-    Of rows that share a doc_id one stays. Rows with a null doc_id stay.
+    Rows that share a doc_id are judged one by one, by their texts; of rows with
+    the same doc_id and text one stays. Rows with a null doc_id stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    dropped = written(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_dropped_id")), "near-duplicates")
-    return docs.join(broadcast_if_small(dropped), F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+    mark = F.xxhash64("text")
+    prints = docs.select("doc_id", mark.alias("mark"), text_fingerprint(F.col("text"), shingle_words).alias("print"))
+    texts = written(
+        _grouped(prints, max_bits)
+        .filter("doc_id is not null")
+        .groupBy("doc_id", "mark", "component_id")
+        .agg(F.count(F.lit(1)).alias("copies")),
+        "grouped-texts",
+    )
+    # Several texts of the smallest doc_id may lie in one group; the least mark decides between them.
+    heads = texts.filter("doc_id = component_id").groupBy("doc_id").agg(F.min("mark").alias("head"))
+    others = texts.filter("doc_id != component_id").select("doc_id", "mark").unionByName(
+        texts.filter("doc_id = component_id").join(heads, "doc_id").filter("mark != head").select("doc_id", "mark")
+    )
+    dropped = written(others.select(F.col("doc_id").alias("_dropped_id"), F.col("mark").alias("_dropped_mark")), "near-duplicates")
+    kept = docs.join(
+        broadcast_if_small(dropped, 2), (F.col("doc_id") == F.col("_dropped_id")) & (mark == F.col("_dropped_mark")), "left_anti"
+    )
+    repeated = written(texts.filter("copies > 1").select(F.col("doc_id").alias("_repeated_id")).distinct(), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    same_id = F.col("doc_id") == F.col("_repeated_id")
+    return kept.join(repeated, same_id, "left_anti").unionByName(
+        kept.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    )

@@ -148,6 +148,13 @@ def test_one_of_each_near_group_stays(spark):
     assert simhash.keep_one_each(docs.limit(0)).count() == 0
 
 
+def test_rows_with_one_id_are_judged_by_their_texts(spark):
+    first, second, third = (" ".join(made_up(i, 40)) for i in (11, 12, 13))
+    rows = [(1, first), (1, first), (1, first), (1, second), (0, second), (2, third), (None, third), (7, None), (7, None)]
+    kept = simhash.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, first), (0, second), (2, third), (None, third), (7, None)], key=str)
+
+
 def shared_rows() -> list[tuple]:
     """Made-up documents: 10 to 39 share a passage with some words changed, 40 is a long copy of 41, the rest is odd."""
     passage = made_up(5, 80)
@@ -211,6 +218,12 @@ def test_best_products_equal_those_of_all_pairs(spark, rows_per_block):
     assert set(map(tuple, got.collect())) == expected
 
 
+def test_repeated_queries_are_answered_once(spark):
+    vectors = spark.createDataFrame([(0, [3]), (0, [3]), (1, [2]), (2, [1])], "id long, v array<long>")
+    best = nearest_vectors.top_products(vectors, vectors.filter("id = 0"))
+    assert [tuple(r) for r in best.orderBy("rank").collect()] == [(0, 1, 1, 6), (0, 2, 2, 3)]
+
+
 def test_few_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [2.0])], "id long, e array<double>")
     vectors = nearest_vectors.whole_number_vectors(rows, "id", "e")
