@@ -347,8 +347,8 @@ def trend_frame(study: SurveyStudy) -> DataFrame:
     scopes = study.scopes_of(category=CATEGORY, waves=TREND_WAVES)
     sc = scopes.select("scope", "project_id")
     cells = sv.option_items(study.options, "CATEGORY_USE")
-    rel = study.relevant(sc).where(F.col("category_id") == CATEGORY)
-    rel_all = study.relevant(sc)
+    rel_all = materialize(study.relevant(sc))
+    rel = rel_all.where(F.col("category_id") == CATEGORY)
     members = sv.memberships(rel_all, [sv.everyone()])
     dist = sv.distribution(rel, members, cells, study.t.survey_weights, sc)
     b = sv.base(members, study.t.survey_weights, sc).select("scope", F.col("universe").alias("wave_universe"), F.col("sample").alias("wave_sample"))

@@ -435,7 +435,8 @@ def regional_channel_rating(spark: SparkSession, root: str) -> DataFrame:
     cities = regional.select("media_id", F.explode("cities").alias("city")).distinct()
     v = materialize(study.viewing().join(cities, on=["media_id", "city"], how="left_semi"))
     ws = v.groupBy("media_id").agg(F.sum(F.col("weight") * F.col("secs")).alias("ws"))
-    uni = study.panel().join(cities, on="city", how="inner").groupBy("media_id").agg(F.sum("weight").alias("u_sum"))
+    by_city = study.panel().groupBy("city").agg(F.sum("weight").alias("weight"))
+    uni = by_city.join(cities, on="city").groupBy("media_id").agg(F.sum("weight").alias("u_sum"))
     reached = rc.reached_people(v, ["media_id"], threshold=REACH_SECONDS)
     base = study.base_rows()
     reach = (

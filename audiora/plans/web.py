@@ -47,12 +47,6 @@ class WebStudy:
         self.targets = dict(targets) if targets is not None else {pn.ALL: pn.all_people()}
         self.base = pn.period_middle(first, last)
         self.days = (last - first).days + 1
-        self._pieces: DataFrame | None = None
-
-    def share_pieces(self) -> None:
-        """Write the counted pieces once for jobs that read them in several branches."""
-        if self._pieces is None:
-            self._pieces = materialize(self.pieces())
 
     def panel(self) -> DataFrame:
         return pn.panel_rows(self.t.panel_days, self.first, self.last)
@@ -64,29 +58,37 @@ class WebStudy:
         return self.t.media_catalog.where(F.col("kind") == "web")
 
     def pieces(self, extra: tuple[str, ...] = ()) -> DataFrame:
-        """Counted session pieces: ``resp_id, media_id, date, start_s, end_s, session_id, contacts, first_piece``."""
-        if self._pieces is not None and not extra:
-            return self._pieces
+        """Counted session pieces: ``resp_id, media_id, date, start_s, end_s, session_id, session_s, contacts, first_piece``.
+
+        ``session_s`` is the length of the whole session in seconds.
+        """
         s = vw.valid_sessions(
             self.t.media_sessions, self.t.media_catalog, "web", self.first, self.last,
             extra=["session_id", "contacts", *extra],
-        ).withColumn("start_date", research_date_of("start_s"))
+        ).withColumns({"start_date": research_date_of("start_s"), "session_s": F.col("end_s") - F.col("start_s")})
         p = vw.in_dates(vw.split_research_days(s), self.first, self.last)
         p = p.withColumn("first_piece", F.col("date") == F.col("start_date")).drop("start_date")
         return p.join(self.panel().select("resp_id", "date"), on=["resp_id", "date"], how="left_semi")
 
-    def person_days(self, pieces: DataFrame | None = None) -> DataFrame:
+    def reached(self) -> DataFrame:
+        """Each person and product with a counted session, once."""
+        return self.pieces().select("resp_id", "media_id").distinct()
+
+    def seconds_by_day(self) -> DataFrame:
+        """Union ``secs`` per person, product and date with a counted session."""
+        pieces = self.pieces().select("resp_id", "media_id", "date", "start_s", "end_s")
+        runs = vw.union_runs(pieces, ["resp_id", "media_id", "date"])
+        return runs.groupBy("resp_id", "media_id", "date").agg(F.sum(F.col("end_s") - F.col("start_s")).alias("secs"))
+
+    def person_days(self) -> DataFrame:
         """One row per person, product and date with a counted session: ``contacts`` and union ``secs``."""
-        p = pieces if pieces is not None else self.pieces()
         contacts = (
-            p.where(F.col("first_piece"))
+            self.pieces().where(F.col("first_piece"))
             .dropDuplicates(["resp_id", "media_id", "date", "session_id"])
             .groupBy("resp_id", "media_id", "date")
             .agg(F.sum(F.coalesce("contacts", F.lit(0))).cast("long").alias("contacts"))
         )
-        runs = vw.union_runs(p.select("resp_id", "media_id", "date", "start_s", "end_s"), ["resp_id", "media_id", "date"])
-        secs = runs.groupBy("resp_id", "media_id", "date").agg(F.sum(F.col("end_s") - F.col("start_s")).alias("secs"))
-        return secs.join(contacts, on=["resp_id", "media_id", "date"], how="left").fillna(0, ["contacts"])
+        return self.seconds_by_day().join(contacts, on=["resp_id", "media_id", "date"], how="left").fillna(0, ["contacts"])
 
     def person_period(self, days: DataFrame | None = None) -> DataFrame:
         """One row per reached person and product: period ``contacts``, ``secs`` and active ``days``."""
@@ -127,9 +129,7 @@ def _reach_table(study: WebStudy, reached: DataFrame) -> DataFrame:
 def web_reach(spark: SparkSession, root: str) -> DataFrame:
     """Reach, universe and sample of each web product and of the whole internet."""
     study = WebStudy(spark, root, targets=pn.standard_targets())
-    study.share_pieces()
-    reached = study.pieces().select("resp_id", "media_id").distinct()
-    r = _reach_table(study, reached)
+    r = _reach_table(study, materialize(study.reached()))
     return r.select(
         "media_id",
         "target",
@@ -173,6 +173,11 @@ def web_average_reach(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _period_sums(study: WebStudy, days: DataFrame, measure: str) -> DataFrame:
+    """A daily measure added up over the period per person and product, with the person's base-day row."""
+    return days.groupBy("resp_id", "media_id").agg(F.sum(measure).alias(measure)).join(study.base_rows(), on="resp_id")
+
+
 def _period_with_base(study: WebStudy) -> tuple[DataFrame, DataFrame]:
     days = study.person_days()
     period = study.person_period(days).join(study.base_rows(), on="resp_id", how="inner")
@@ -182,9 +187,8 @@ def _period_with_base(study: WebStudy) -> tuple[DataFrame, DataFrame]:
 def web_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Weighted contacts, frequency and GRP of each web product, with the daily mean."""
     study = WebStudy(spark, root)
-    study.share_pieces()
-    days, period = _period_with_base(study)
-    per = period.groupBy("media_id").agg(
+    days = materialize(contacts_by_day(study))
+    per = _period_sums(study, days, "contacts").groupBy("media_id").agg(
         F.sum(F.col("weight") * F.col("contacts")).alias("ots"), F.sum("weight").alias("reach")
     )
     daily = days.join(study.panel(), on=["resp_id", "date"]).groupBy("media_id").agg(
@@ -274,9 +278,8 @@ def days_reached(spark: SparkSession, root: str) -> DataFrame:
 def web_duration(spark: SparkSession, root: str) -> DataFrame:
     """Minutes per person and per user on each web product, over the period and per day."""
     study = WebStudy(spark, root)
-    study.share_pieces()
-    days, period = _period_with_base(study)
-    per = period.groupBy("media_id").agg(
+    days = materialize(study.seconds_by_day())
+    per = _period_sums(study, days, "secs").groupBy("media_id").agg(
         F.sum(F.col("weight") * F.col("secs") / 60.0).alias("wm"), F.sum("weight").alias("reach")
     )
     dv = days.join(study.panel(), on=["resp_id", "date"])
@@ -317,7 +320,7 @@ def attention_share(spark: SparkSession, root: str) -> DataFrame:
 def web_audience_age(spark: SparkSession, root: str) -> DataFrame:
     """Weighted mean age of the people reached by each web product."""
     study = WebStudy(spark, root)
-    reached = study.pieces().select("resp_id", "media_id").distinct().join(study.base_rows(), on="resp_id")
+    reached = study.reached().join(study.base_rows(), on="resp_id")
     return reached.groupBy("media_id").agg(
         ratio(F.sum(F.col("weight") * F.col("age")), F.sum("weight")).alias("avg_age")
     )
@@ -380,15 +383,8 @@ SESSION_BANDS = [("0-0.5", 0, 0.5), ("0.5-1", 0.5, 1), ("1-5", 1, 5), ("5+", 5,
 def qualified_reach(spark: SparkSession, root: str) -> DataFrame:
     """Reach among people with at least one session of the product of a given length."""
     study = WebStudy(spark, root)
-    t = study.t
-    sessions = vw.valid_sessions(t.media_sessions, t.media_catalog, "web", study.first, study.last, extra=["session_id"])
-    length_min = (F.col("end_s") - F.col("start_s")) / 60.0
-    whole = sessions.select("session_id", "resp_id", "media_id", length_min.alias("minutes")).dropDuplicates(["session_id"])
-    counted = study.pieces().select("session_id").distinct()
-    q = whole.join(counted, on="session_id", how="left_semi").withColumn(
-        "band", F.explode(rc.band_labels(F.col("minutes"), SESSION_BANDS, closed=False))
-    )
-    people = q.select("resp_id", "media_id", "band").distinct().join(study.base_rows(), on="resp_id")
+    bands = rc.band_labels(F.col("session_s") / 60.0, SESSION_BANDS, closed=False)
+    people = study.pieces().withColumn("band", F.explode(bands)).select("resp_id", "media_id", "band").distinct().join(study.base_rows(), on="resp_id")
     agg = people.groupBy("media_id", "band").agg(F.sum("weight").alias("w"))
     grid = rc.band_grid(study.products().select("media_id"), SESSION_BANDS)
     return grid.join(agg, on=["media_id", "band"], how="left").select(
@@ -436,7 +432,7 @@ def _signature_pairs(members: DataFrame) -> DataFrame:
 def web_duplication(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise audience overlap of web products, as people and as row and column percent."""
     study = WebStudy(spark, root)
-    reached = study.pieces().select("resp_id", "media_id").distinct().join(
+    reached = study.reached().join(
         study.base_rows().select("resp_id", "weight"), on="resp_id"
     )
     pairs = _signature_pairs(reached)
@@ -457,7 +453,7 @@ SEED = 200001
 def audience_also_uses(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Reach of every other web product among the users of a seed product."""
     study = WebStudy(spark, root)
-    reached = study.pieces().select("resp_id", "media_id").distinct().join(
+    reached = study.reached().join(
         study.base_rows().select("resp_id", "weight"), on="resp_id"
     )
     seed_users = reached.where(F.col("media_id") == seed).select("resp_id")
@@ -507,7 +503,7 @@ def hierarchy_members(products: DataFrame) -> DataFrame:
 
 
 def _node_reach(study: WebStudy, members: DataFrame, keys: list[str]) -> DataFrame:
-    reached = study.pieces().select("resp_id", "media_id").distinct()
+    reached = study.reached()
     nodes = reached.join(F.broadcast(members), on="media_id").select("resp_id", *keys).distinct()
     return nodes.join(study.base_rows(), on="resp_id").groupBy(*keys).agg((F.sum("weight") / 1000.0).alias("reach000"))
 
@@ -540,8 +536,7 @@ AGE_BANDS = [("4-17", 4, 17), ("18-34", 18, 34), ("35-54", 35, 54), ("55+", 55,
 def demographic_structure(spark: SparkSession, root: str) -> DataFrame:
     """Audience of each web product by sex and by age band, against its audience and the group's internet audience."""
     study = WebStudy(spark, root)
-    study.share_pieces()
-    reached = study.pieces().select("resp_id", "media_id").distinct().join(study.base_rows(), on="resp_id")
+    reached = materialize(study.reached().join(study.base_rows(), on="resp_id"))
     labelled = reached.select(
         "resp_id",
         "media_id",
@@ -589,10 +584,8 @@ AD_AGENCY = 90
 def media_and_ad_reach(spark: SparkSession, root: str, holding: int = MEDIA_HOLDING, agency: int = AD_AGENCY) -> DataFrame:
     """Joint audience of a group of web products and an agency's online ads, and each side's exclusive part."""
     study = WebStudy(spark, root)
-    study.share_pieces()
     group = study.products().where(F.col("holding_id") == holding).select("media_id")
-    _, period = _period_with_base(study)
-    media = period.join(group, on="media_id", how="left_semi").groupBy("resp_id").agg(F.sum("contacts").alias("mc"))
+    media = contacts_by_day(study).join(group, on="media_id", how="left_semi").groupBy("resp_id").agg(F.sum("contacts").alias("mc"))
     ads = ad_contacts(study.t.ad_hits.where(F.col("agency_id") == agency), study.panel(), study.first, study.last)
     ad = ads.groupBy("resp_id").agg(F.count(F.lit(1)).alias("ac"))
     both = media.join(ad, on="resp_id", how="full").join(study.base_rows().select("resp_id", "weight"), on="resp_id")
@@ -610,22 +603,26 @@ def media_and_ad_reach(spark: SparkSession, root: str, holding: int = MEDIA_HOLD
     ]])
 
 
-def _ad_people(study: WebStudy, level: str) -> DataFrame:
+def _ad_people(study: WebStudy, level: str, dims: tuple[str, ...] = ()) -> DataFrame:
+    """Contacts of each person with each ad node, the person's base-day weight, and ids that the node determines."""
     hits = ad_contacts(study.t.ad_hits, study.panel(), study.first, study.last)
-    per = hits.groupBy(level, "resp_id").agg(F.count(F.lit(1)).alias("contacts"))
+    per = hits.groupBy(level, "resp_id").agg(F.count(F.lit(1)).alias("contacts"), *[F.max(c).alias(c) for c in dims])
     return per.join(study.base_rows().select("resp_id", "weight"), on="resp_id", how="left")
 
 
 def ad_campaign_report(spark: SparkSession, root: str) -> DataFrame:
     """Online ad reach, contacts, frequency and 3+ reach per campaign."""
     study = WebStudy(spark, root)
-    people = _ad_people(study, "campaign_id")
+    people = _ad_people(study, "campaign_id", ("brand_id", "agency_id"))
     w = F.coalesce("weight", F.lit(0.0))
     agg = people.groupBy("campaign_id").agg(
-        F.sum(w).alias("r"), F.sum(w * F.col("contacts")).alias("o"), F.sum(F.when(F.col("contacts") >= 3, w)).alias("r3")
+        F.sum(w).alias("r"),
+        F.sum(w * F.col("contacts")).alias("o"),
+        F.sum(F.when(F.col("contacts") >= 3, w)).alias("r3"),
+        F.max("brand_id").alias("brand_id"),
+        F.max("agency_id").alias("agency_id"),
     )
-    dims = study.t.ad_hits.groupBy("campaign_id").agg(F.first("brand_id").alias("brand_id"), F.first("agency_id").alias("agency_id"))
-    return agg.join(dims, on="campaign_id", how="left").select(
+    return agg.select(
         "campaign_id",
         "brand_id",
         "agency_id",
