@@ -1,9 +1,11 @@
 """Fuzzy passages that documents share, found by collinear chaining of word seeds.
 
-The steps are those of a read aligner: every document gives a thin set of
-seeds (hashes of a few neighbouring words), equal seeds of two documents are
-joined, seeds in the same order in both are chained, and the words along each
-chain are aligned to find where the shared passage begins and ends.
+The steps are those of a read aligner: every document gives its seeds (hashes
+of a few neighbouring words), equal seeds of two documents are joined, seeds in
+the same order in both are chained, and the words along each chain are aligned
+to find where the shared passage begins and ends. Stretches as long as a whole
+passage are joined too, so that an exact repeat always meets a document that
+holds all of it.
 """
 
 from __future__ import annotations
@@ -12,20 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiora.llm.tables import broadcast_if_small, small_slices, written
 
-SEED_WORDS = 5
-# Of so many seeds in a row at least one is kept.
-WINDOW = 16
+SEED_WORDS = 4
+# What a run of seeds counts in a chain besides the words from its first to its last seed.
+RUN_WORTH = 16
 # Seeds on one diagonal further apart than this start a new run.
-MAX_STEP = 3 * WINDOW
+MAX_STEP = 48
 # What a word between two chained runs costs, in either document, against 1 for a word inside a run.
 GAP_COST = 0.1
-# A passage may begin this many words before its first kept seed.
-MARGIN = 2 * WINDOW
+# A passage may begin this many words before its first shared seed.
+MARGIN = 32
 PAGE_WORDS = 64
 # Words hashed at a time.
 STRETCH = 1 << 16
@@ -48,24 +50,23 @@ def word_hashes(text: str) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(29)
 
 
-def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and values of the kept seeds: the smallest of each window of neighbouring seeds.
-
-    So any stretch of WINDOW + SEED_WORDS - 1 equal words has a kept seed in
-    common. Where one seed repeats itself on end, one per window is kept.
-    """
-    count = len(hashes) - SEED_WORDS + 1
-    if count < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def seeds(hashes: np.ndarray) -> np.ndarray:
+    """Value of the seed that begins at each word."""
+    count = max(len(hashes) - SEED_WORDS + 1, 0)
     values = sum(hashes[i : i + count] * _FACTORS[64 + i] for i in range(SEED_WORDS))
     values = (values ^ values >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-    values ^= values >> np.uint64(32)
-    windows = np.lib.stride_tricks.sliding_window_view(values, min(WINDOW, count))
-    kept = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    same = np.concatenate(([False], values[kept[1:]] == values[kept[:-1]]))
-    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(kept))))
-    kept = kept[(kept - kept[first]) % WINDOW == 0]
-    return kept, values[kept]
+    return values ^ values >> np.uint64(32)
+
+
+def stretch_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each ``size`` values in a row, from running sums of the values times powers of an odd number."""
+    odd = 0x9E3779B97F4A7C15
+    powers, inverses = (
+        np.cumprod(np.append(np.uint64(1), np.full(len(values), x, np.uint64)), dtype=np.uint64) for x in (odd, pow(odd, -1, 1 << 64))
+    )
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers[:-1], dtype=np.uint64)))
+    found = (sums[size:] - sums[:-size]) * inverses[: max(len(sums) - size, 0)]
+    return found ^ found >> np.uint64(32)
 
 
 def _short_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -74,57 +75,107 @@ def _short_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterat
             yield batch.slice(at, rows)
 
 
+def _by_value(doc_id: int, values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each value once, the document, how many places it has there, and all places in order."""
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[: len(values)])
+    return values[starts].view(np.int64), np.full(len(starts), doc_id, np.int64), np.diff(np.append(starts, len(values))), places[order].astype(np.int32)
+
+
+def _place_lists(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    values, docs, counts, places = (np.concatenate(x) for x in zip(*found))
+    offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(values), pa.array(docs), pa.ListArray.from_arrays(offsets, places)], ["seed", "doc_id", "places"])
+
+
 def _emit_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _short_batches(batches):
         out = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            places, values = seeds(word_hashes(text.as_py()))
-            first = np.zeros(len(values), bool)
-            first[np.unique(values, return_index=True)[1]] = True
-            out.append((values.view(np.int64), np.full(len(values), doc_id, np.int64), places.astype(np.int32), first))
+            values = seeds(word_hashes(text.as_py()))
+            out.append(_by_value(doc_id, values, np.arange(len(values))))
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["seed", "doc_id", "at", "is_first"])
+            yield _place_lists(out)
 
 
-def shared_seeds(docs: DataFrame) -> DataFrame:
-    """Seeds that documents share: (later, earlier, at, earlier_at), places counted in words.
+def _emit_stretches(size: int):
+    """Stretches of ``size`` neighbouring seeds that all are shared, from rows (doc_id, at, seed) sorted by place."""
 
-    A seed in n documents is not paired off between all of them: each document
-    is paired with the first and with the last that have it, by doc_id.
-    """
-    found = written(
-        docs.filter("doc_id is not null and text is not null")
-        .select("doc_id", "text")
-        .mapInArrow(_emit_seeds, "seed long, doc_id long, at int, is_first boolean"),
-        "passage-seeds",
-    )
-    owner = F.when(F.col("is_first"), F.col("doc_id"))
-    ends = (
-        found.groupBy(F.col("seed").alias("shared"))
-        .agg(
-            F.min(owner).alias("first"),
-            F.min_by("at", owner).alias("first_at"),
-            F.max(owner).alias("last"),
-            F.max_by("at", owner).alias("last_at"),
-        )
-        .filter("first < last")
-    )
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ("doc_id",)):
+            docs, at, values = (table[c].to_numpy() for c in ("doc_id", "at", "seed"))
+            once = np.concatenate(([True], (np.diff(docs) != 0) | (np.diff(at) != 0)))
+            docs, at, values = docs[once], at[once].astype(np.int64), values[once].view(np.uint64)
+            edges = np.concatenate(([0], np.flatnonzero((np.diff(docs) != 0) | (np.diff(at) != 1)) + 1, [len(at)]))
+            long = np.flatnonzero(np.diff(edges) >= size)
+            by_doc: dict[int, list] = {}
+            for a, b in zip(edges[long].tolist(), edges[long + 1].tolist()):
+                by_doc.setdefault(int(docs[a]), []).append((stretch_hashes(values[a:b], size), at[a : b - size + 1]))
+            if by_doc:
+                yield _place_lists([_by_value(doc, *(np.concatenate(x) for x in zip(*parts))) for doc, parts in by_doc.items()])
 
-    def pair(later: str, earlier: str, at: str, earlier_at: str):
-        return F.struct(
-            F.col(later).alias("later"), F.col(earlier).alias("earlier"), F.col(at).alias("at"), F.col(earlier_at).alias("earlier_at")
-        )
+    return emit
+
+
+PLACES = "seed long, doc_id long, places array<int>"
+
+
+def _held_by_several(found: DataFrame) -> DataFrame:
+    """The rows whose seed two documents or more have, with the first and the last of them."""
+    ends = found.groupBy(F.col("seed").alias("shared")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return found.join(ends.filter("first < last"), F.col("seed") == F.col("shared")).drop("shared")
 
-    with_first = F.when(F.col("doc_id") != F.col("first"), pair("doc_id", "first", "at", "first_at"))
-    with_last = F.when(
-        (F.col("doc_id") != F.col("first")) & (F.col("doc_id") != F.col("last")), pair("last", "doc_id", "last_at", "at")
+
+def _pairs(later: str, earlier: str, later_places: str, earlier_places: str) -> Column:
+    """The places of a seed in the later document, each with one in the earlier document."""
+    return F.transform(
+        later_places,
+        lambda at: F.struct(
+            F.col(later).alias("later"), F.col(earlier).alias("earlier"), at.alias("at"), F.get(earlier_places, F.lit(0)).alias("earlier_at")
+        ),
     )
-    return (
-        found.join(ends, F.col("seed") == F.col("shared"))
-        .select(F.explode(F.array(with_first, with_last)).alias("pair"))
-        .filter("pair is not null")
-        .select("pair.*")
+
+
+def _with_first(held: DataFrame) -> DataFrame:
+    """Each document's places of a seed, paired with those in the first document that has it."""
+    firsts = held.filter("doc_id = first").groupBy(F.col("seed").alias("shared")).agg(F.min("places").alias("first_places"))
+    others = held.filter("doc_id != first").join(firsts, F.col("seed") == F.col("shared"))
+    return others.select(F.explode(_pairs("doc_id", "first", "places", "first_places")).alias("pair")).select("pair.*")
+
+
+def _with_last(held: DataFrame) -> DataFrame:
+    """Each document's places of a seed, paired with as many in the last document that has it."""
+    lasts = held.filter("doc_id = last").groupBy(F.col("seed").alias("shared")).agg(F.min("places").alias("last_places"))
+    others = held.filter("doc_id != first and doc_id != last").join(lasts, F.col("seed") == F.col("shared"))
+    others = others.withColumn("last_places", F.slice("last_places", F.lit(1), F.size("places")))
+    return others.select(F.explode(_pairs("last", "doc_id", "last_places", "places")).alias("pair")).select("pair.*")
+
+
+def shared_seeds(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Seeds that documents share: (later, earlier, at, earlier_at), places counted in words.
+
+    A seed in n documents is not paired off between all of them: each document
+    is paired with the first and with the last that have it, by doc_id. Those
+    may hold little else of a passage, so each stretch of ``min_words`` words is
+    also paired with the first document that has all of it, and given by its
+    first and last seed.
+    """
+    found = written(docs.filter("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(_emit_seeds, PLACES), "passage-seeds")
+    held = written(_held_by_several(found), "passage-shared-seeds")
+    size = max(min_words - SEED_WORDS + 1, 1)
+    stretches = written(
+        held.select("doc_id", F.explode("places").alias("at"), "seed")
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id", "at")
+        .mapInArrow(_emit_stretches(size), PLACES),
+        "passage-stretches",
     )
+    whole = _with_first(_held_by_several(stretches))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(size - 1 + MAX_STEP), F.lit(MAX_STEP)))
+    whole = whole.withColumn("step", steps).withColumn("step", F.least("step", F.lit(size - 1)))
+    whole = whole.select("later", "earlier", (F.col("at") + F.col("step")).alias("at"), (F.col("earlier_at") + F.col("step")).alias("earlier_at"))
+    return _with_first(held).unionByName(_with_last(held)).unionByName(whole)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
@@ -171,7 +222,7 @@ class PrefixMaximum:
 def chain_runs(runs: np.ndarray) -> list[np.ndarray]:
     """Chains of runs (at, earlier_at, steps) that follow each other in both documents, best first.
 
-    A chain scores the words of its runs, a window for a single seed, less
+    A chain scores the words of its runs and RUN_WORTH for each, less
     GAP_COST for every word between them in either document. The cost is a difference of two sums, one for
     each run, so the best predecessor is a prefix maximum over earlier_at.
     """
@@ -192,7 +243,7 @@ def chain_runs(runs: np.ndarray) -> list[np.ndarray]:
             value, source = reached.before(ranks[other[i]])
             gain = value - offset - GAP_COST * (begin[i] + other[i])
             linked = source >= 0 and gain > 0
-            score[i] = steps[i] + WINDOW + (gain if linked else 0.0)
+            score[i] = steps[i] + RUN_WORTH + (gain if linked else 0.0)
             previous[i] = source if linked else -1
     free, chains = [True] * len(runs), []
     for i in sorted(range(len(runs)), key=lambda i: -score[i]):
@@ -210,8 +261,8 @@ def _emit_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, ("later", "earlier")):
         later, earlier, at, other = (table[c].to_numpy() for c in ("later", "earlier", "at", "earlier_at"))
         pair = np.cumsum(np.concatenate(([0], (np.diff(later) != 0) | (np.diff(earlier) != 0))))
-        # A pair that shares a single seed shares no passage.
-        several = np.bincount(pair)[pair] > 1
+        once = np.concatenate(([True], (np.diff(pair) != 0) | (np.diff(at) != 0) | (np.diff(other) != 0)))
+        several = once & (np.bincount(pair, once)[pair] > 1)
         later, earlier, at, other, pair = (x[several] for x in (later, earlier, at, other, pair))
         if not len(at):
             continue
@@ -363,7 +414,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.8
     share a doc_id are one document. Only doc_id and text are read.
     """
     chains = written(
-        seed_chains(shared_seeds(docs)).withColumn("chain", F.monotonically_increasing_id()), "passage-chains"
+        seed_chains(shared_seeds(docs, min_words)).withColumn("chain", F.monotonically_increasing_id()), "passage-chains"
     )
     last = F.slice("runs", -3, 3)
 

@@ -195,6 +195,17 @@ def test_cutting_keeps_the_first_passage_and_all_other_words(spark):
         assert after[i].split()[:57] == before[i].split()[:57] and after[i].split()[-27:] == before[i].split()[-27:]
 
 
+def test_a_passage_is_found_though_other_documents_hold_its_halves(spark):
+    # Made-up texts: 10 and 20 share x and y in a row, all others only one of the two.
+    x, y = made_up(21, 30), made_up(22, 30)
+    parts = {1: x, 2: y, 10: x + y, 20: x + y, 98: x, 99: y}
+    docs = spark.createDataFrame([(i, " ".join(made_up(400 + i, 70) + p + made_up(500 + i, 70))) for i, p in parts.items()], "doc_id long, text string")
+    rows = passages.shared_passages(docs).collect()
+    assert {(r["doc_id"], r["earlier_doc_id"]) for r in rows} == {(20, 10)}
+    assert any(r["start_word"] <= 70 and r["start_word"] + r["n_words"] >= 130 for r in rows)
+    assert len({r["doc_id"]: r["text"] for r in passages.cut_passages(docs).collect()}[20].split()) <= 140
+
+
 def test_chaining_prefers_runs_in_order():
     runs = np.array([[0, 100, 20], [30, 131, 25], [32, 5, 10], [400, 900, 3]])
     assert [c.tolist() for c in passages.chain_runs(runs)] == [runs[:2].tolist(), [runs[2].tolist()], [runs[3].tolist()]]
