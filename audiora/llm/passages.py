@@ -128,11 +128,19 @@ def _held_by_several(found: DataFrame) -> DataFrame:
 
 
 def _pairs(later: str, earlier: str, later_places: str, earlier_places: str) -> Column:
-    """The places of a seed in the later document, each with one in the earlier document."""
+    """The places of a seed in the later document, each with one in the earlier document.
+
+    The first place is paired with the first, the second with the second and so
+    on, and again from the first when the earlier document has fewer. So a line
+    repeated on end keeps its places in order in both documents.
+    """
     return F.transform(
         later_places,
-        lambda at: F.struct(
-            F.col(later).alias("later"), F.col(earlier).alias("earlier"), at.alias("at"), F.get(earlier_places, F.lit(0)).alias("earlier_at")
+        lambda at, nth: F.struct(
+            F.col(later).alias("later"),
+            F.col(earlier).alias("earlier"),
+            at.alias("at"),
+            F.get(earlier_places, nth % F.size(earlier_places)).alias("earlier_at"),
         ),
     )
 

@@ -206,6 +206,20 @@ def test_a_passage_is_found_though_other_documents_hold_its_halves(spark):
     assert len({r["doc_id"]: r["text"] for r in passages.cut_passages(docs).collect()}[20].split()) <= 140
 
 
+def test_repeated_words_and_lines_are_shared_passages(spark):
+    # Made-up texts of one word or one line over and over, the later ones longer, shifted or inside other text.
+    line = made_up(31, 7)
+    texts = {1: ["no"] * 3000, 2: ["no"] * 3000, 3: made_up(32, 40) + ["no"] * 4000, 11: line * 500, 12: line * 500, 13: made_up(33, 40) + line[3:] + line * 600}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    covered = {}
+    for r in passages.shared_passages(docs).collect():
+        assert r["equal_share"] >= 0.8 and (r["doc_id"] > 10) == (r["earlier_doc_id"] > 10)
+        covered.setdefault(r["doc_id"], set()).update(range(r["start_word"], r["start_word"] + r["n_words"]))
+    assert set(covered) == {2, 3, 12, 13}
+    assert len(covered[2]) == 3000 and len(covered[12]) == 3500
+    assert covered[3] >= set(range(40, 4040)) and covered[13] >= set(range(40, 4244))
+
+
 def test_chaining_prefers_runs_in_order():
     runs = np.array([[0, 100, 20], [30, 131, 25], [32, 5, 10], [400, 900, 3]])
     assert [c.tolist() for c in passages.chain_runs(runs)] == [runs[:2].tolist(), [runs[2].tolist()], [runs[3].tolist()]]
