@@ -26,8 +26,6 @@ RUN_WORTH = 16
 MAX_STEP = 48
 # What a word between two chained runs costs, in either document, against 1 for a word inside a run.
 GAP_COST = 0.1
-# A passage may begin this many words before its first shared seed.
-MARGIN = 32
 PAGE_WORDS = 64
 # Words hashed at a time.
 STRETCH = 1 << 16
@@ -89,14 +87,59 @@ def _place_lists(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values), pa.array(docs), pa.ListArray.from_arrays(offsets, places)], ["seed", "doc_id", "places"])
 
 
-def _emit_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit_seed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds of a batch of texts, twice if two texts have them, packed by their first 12 bits; of the rest 32 bits stay."""
     for batch in _short_batches(batches):
+        found = [np.unique(seeds(word_hashes(text.as_py())) >> np.uint64(20)) for text in batch["text"]]
+        values = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
+        third = np.concatenate((np.zeros(min(2, len(values)), bool), values[2:] == values[:-2]))
+        values = values[~third]
+        edges = np.searchsorted(values, np.arange(4097, dtype=np.uint64) << np.uint64(32))
+        packed = pa.Array.from_buffers(pa.binary(), 4096, [None, pa.py_buffer((edges * 4).astype(np.int32)), pa.py_buffer(values.astype(np.uint32))])
+        full = pa.array(np.diff(edges) > 0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(4096, dtype=np.int32)), packed], ["part", "seeds"]).filter(full)
+
+
+def _emit_shared_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in whole_groups(batches, ("part",)):
+        parts, packed = table["part"].to_numpy(), table["seeds"].to_pylist()
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
         out = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            values = seeds(word_hashes(text.as_py()))
-            out.append(_by_value(doc_id, values, np.arange(len(values))))
-        if out:
-            yield _place_lists(out)
+        for a, b in zip(edges, edges[1:]):
+            values = np.sort(np.frombuffer(b"".join(packed[a:b]), np.uint32))
+            bits = np.zeros(1 << 16, bool)
+            bits[values[1:][values[1:] == values[:-1]] >> 16] = True
+            out.append(np.packbits(bits).tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(parts[edges[:-1]]), pa.array(out, pa.binary())], ["part", "bits"])
+
+
+def shared_seed_bits(docs: DataFrame) -> np.ndarray:
+    """A bit for the first 28 bits of a seed: 0 if no two texts share a seed that begins so.
+
+    Most seeds occur in one text only and need not be sorted and joined. The
+    table has 32 MB for any input; a fuller table only lets more seeds pass.
+    """
+    sets = docs.select("text").mapInArrow(_emit_seed_sets, "part int, seeds binary")
+    parts = sets.repartition("part").sortWithinPartitions("part").mapInArrow(_emit_shared_bits, "part int, bits binary")
+    table = np.zeros((4096, 1 << 13), np.uint8)
+    for row in parts.collect():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def _emit_seeds(shared: np.ndarray):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _short_batches(batches):
+            out = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                values = seeds(word_hashes(text.as_py()))
+                bit = values >> np.uint64(36)
+                places = np.flatnonzero(shared[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7)).astype(np.uint8)) & 1)
+                out.append(_by_value(doc_id, values[places], places))
+            if out:
+                yield _place_lists(out)
+
+    return emit
 
 
 def _emit_stretches(size: int):
@@ -169,7 +212,8 @@ def shared_seeds(docs: DataFrame, min_words: int = 50) -> DataFrame:
     also paired with the first document that has all of it, and given by its
     first and last seed.
     """
-    found = written(docs.filter("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(_emit_seeds, PLACES), "passage-seeds")
+    texts = docs.filter("doc_id is not null and text is not null").select("doc_id", "text")
+    found = written(texts.mapInArrow(_emit_seeds(shared_seed_bits(texts)), PLACES), "passage-seeds")
     held = written(_held_by_several(found), "passage-shared-seeds")
     size = max(min_words - SEED_WORDS + 1, 1)
     stretches = written(
@@ -344,22 +388,26 @@ def align(own: np.ndarray, other: np.ndarray, runs: np.ndarray) -> tuple[np.ndar
 def good_stretches(matched: np.ndarray, min_words: int, min_share: float) -> list[tuple[int, int]]:
     """Stretches of at least ``min_words`` words of which ``min_share`` or more match, the best first.
 
-    The best stretch has the largest sum when a match counts 1 - min_share and
-    any other word -min_share; the search goes on left and right of it.
+    They begin and end with a match. The best stretch has the largest sum when
+    a match counts 1 - min_share and any other word -min_share, among those that
+    are long enough; the search goes on left and right of it.
     """
     found, waiting = [], [(0, len(matched))]
+    least = max(min_words, 1)
     while waiting:
         low, high = waiting.pop()
-        if high - low < min_words:
+        if high - low < least:
             continue
-        sums = np.concatenate(([0.0], np.cumsum(np.where(matched[low:high], 1 - min_share, -min_share))))
-        rise = sums - np.minimum.accumulate(sums)
-        stop = int(rise.argmax())
-        if rise[stop] <= 0:
+        own = matched[low:high]
+        sums = np.concatenate(([0.0], np.cumsum(np.where(own, 1 - min_share, -min_share))))
+        before = np.where(own, sums[:-1], np.inf)[: len(own) - least + 1]
+        rise = np.where(own[least - 1 :], sums[least:], -np.inf) - np.minimum.accumulate(before)
+        stop = int(rise.argmax()) + least
+        # Sums of fractions: a share of just min_share may come out a little below 0.
+        if rise[stop - least] < -1e-6:
             continue
-        start = int(sums[: stop + 1].argmin())
-        if stop - start >= min_words:
-            found.append((low + start, low + stop))
+        start = int(before[: stop - least + 1].argmin())
+        found.append((low + start, low + stop))
         waiting += [(low, low + start), (low + stop, high)]
     return found
 
@@ -425,10 +473,12 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.8
         seed_chains(shared_seeds(docs, min_words)).withColumn("chain", F.monotonically_increasing_id()), "passage-chains"
     )
     last = F.slice("runs", -3, 3)
+    # The only shared seeds of a short passage may lie at its very end or beginning.
+    margin = min_words
 
     def request(side: int, doc: str):
-        begin = F.greatest(F.get("runs", F.lit(side)) - MARGIN, F.lit(0))
-        end = F.get(last, F.lit(side)) + F.get(last, F.lit(2)) + SEED_WORDS + MARGIN
+        begin = F.greatest(F.get("runs", F.lit(side)) - margin, F.lit(0))
+        end = F.get(last, F.lit(side)) + F.get(last, F.lit(2)) + SEED_WORDS + margin
         pages = F.sequence(F.floor(begin / PAGE_WORDS), F.floor(end / PAGE_WORDS))
         return chains.select(
             "chain", F.lit(side).alias("side"), "later", "earlier", F.col(doc).alias("doc_id"), "runs", F.posexplode(pages).alias("nth", "page")

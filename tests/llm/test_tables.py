@@ -220,6 +220,28 @@ def test_repeated_words_and_lines_are_shared_passages(spark):
     assert covered[3] >= set(range(40, 4040)) and covered[13] >= set(range(40, 4244))
 
 
+@pytest.mark.parametrize("changed", [range(25, 35), range(5, 50, 5), [7, 9, 10, 17, 22, 30, 31, 38, 44, 50]])
+def test_stretches_may_have_their_changes_anywhere(changed):
+    matched = np.zeros(160, bool)
+    matched[50:110] = True
+    matched[[50 + i for i in changed]] = False
+    assert passages.good_stretches(matched, 50, 0.8) == [(50, 110)]
+
+
+def test_passages_with_many_changed_words_are_found(spark):
+    # Made-up pairs of texts that share a passage of 50 words, of which 10, 5 or 2 are changed.
+    draw, texts = np.random.default_rng(9), []
+    for i in range(90):
+        passage = made_up(600 + i, 50)
+        other = list(passage)
+        changed = range(4, 49, 5) if i < 10 else 1 + draw.choice(48, (10, 5, 2)[i % 3], replace=False)
+        for at in changed:
+            other[at] = f"other{at}"
+        texts += [made_up(700 + i, 40) + passage + made_up(800 + i, 40), made_up(900 + i, 60) + other + made_up(1000 + i, 20)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r["earlier_doc_id"], r["doc_id"]) for r in passages.shared_passages(docs).collect()} >= {(2 * i, 2 * i + 1) for i in range(90)}
+
+
 def test_chaining_prefers_runs_in_order():
     runs = np.array([[0, 100, 20], [30, 131, 25], [32, 5, 10], [400, 900, 3]])
     assert [c.tolist() for c in passages.chain_runs(runs)] == [runs[:2].tolist(), [runs[2].tolist()], [runs[3].tolist()]]
