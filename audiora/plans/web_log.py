@@ -54,7 +54,7 @@ def rule_tree_search(
     day: dt.date = dt.date(2026, 3, 15),
     resources: tuple[int, ...] = (50000, 50001, 50002, 50003),
     name_pattern: str = "^(news|sport)[0-9]+",
-    skip: int = 5,
+    skip: int = 0,
 ) -> DataFrame:
     """Collection rules in force on a day with their web product, found by resource or name, newest first.
 
