@@ -1,11 +1,15 @@
 """Fuzzy passages that documents share, found by collinear chaining of word seeds.
 
 The steps are those of a read aligner: every document gives its seeds (hashes
-of a few neighbouring words), equal seeds of two documents are joined, seeds in
-the same order in both are chained, and the words along each chain are aligned
-to find where the shared passage begins and ends. Stretches as long as a whole
-passage are joined too, so that an exact repeat always meets a document that
-holds all of it.
+of a few words within a short span), equal seeds of two documents are joined,
+seeds in the same order in both are chained, and the words along each chain are
+aligned to find where the shared passage begins and ends.
+
+Seeds are shuffled once. A seed takes six words in a fixed pattern over
+ten, so unrelated texts hardly ever share one, while of fifty words with ten
+changed a few seeds stay. Each document is paired with the first that has the
+same seed, not with all. An exact repeat that no single earlier document holds
+as a whole is found by the hash of its run of seeds.
 """
 
 from __future__ import annotations
@@ -14,12 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiora.llm.tables import broadcast_if_small, small_slices, written
 
-SEED_WORDS = 4
+# The words of a seed, counted from its first.
+PATTERN = (0, 1, 3, 5, 6, 9)
+SPAN = PATTERN[-1] + 1
+# About every other seed is kept, and at least one of so many in a row.
+KEPT_OF = 8
 # What a run of seeds counts in a chain besides the words from its first to its last seed.
 RUN_WORTH = 16
 # Seeds on one diagonal further apart than this start a new run.
@@ -29,8 +38,14 @@ GAP_COST = 0.1
 PAGE_WORDS = 64
 # Words hashed at a time.
 STRETCH = 1 << 16
+# Seeds of texts with about so many words are matched before the shuffle.
+GROUP_WORDS = 1 << 20
+# Characters of text for each part into which the seeds are dealt out.
+PART_CHARS = 1 << 23
+WORD = r"[^\x20\x09-\x0D]+"
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_FACTORS = np.random.default_rng(6).integers(1, 1 << 63, 64 + SEED_WORDS, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(6).integers(1, 1 << 63, 64 + len(PATTERN), np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_ODD = 0x9E3779B97F4A7C15
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -48,23 +63,23 @@ def word_hashes(text: str) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(29)
 
 
-def seeds(hashes: np.ndarray) -> np.ndarray:
-    """Value of the seed that begins at each word."""
-    count = max(len(hashes) - SEED_WORDS + 1, 0)
-    values = sum(hashes[i : i + count] * _FACTORS[64 + i] for i in range(SEED_WORDS))
-    values = (values ^ values >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-    return values ^ values >> np.uint64(32)
+def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values and places of the seeds that are kept, a place being that of the first word.
 
-
-def stretch_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each ``size`` values in a row, from running sums of the values times powers of an odd number."""
-    odd = 0x9E3779B97F4A7C15
-    powers, inverses = (
-        np.cumprod(np.append(np.uint64(1), np.full(len(values), x, np.uint64)), dtype=np.uint64) for x in (odd, pow(odd, -1, 1 << 64))
-    )
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers[:-1], dtype=np.uint64)))
-    found = (sums[size:] - sums[:-size]) * inverses[: max(len(sums) - size, 0)]
-    return found ^ found >> np.uint64(32)
+    A seed is kept if a bit of it is set, and also if that of none of the seven
+    before it or of none of the seven after it is. So equal stretches keep
+    equal seeds, and a text that repeats one line keeps some too.
+    """
+    count = max(len(hashes) - SPAN + 1, 0)
+    values = sum((hashes[o : o + count] * _FACTORS[64 + i] for i, o in enumerate(PATTERN)), np.zeros(count, np.uint64))
+    values = (values ^ values >> np.uint64(31)) * np.uint64(_ODD)
+    values ^= values >> np.uint64(32)
+    chosen = values >> np.uint64(63) == 1
+    sums = np.cumsum(np.concatenate((np.zeros(KEPT_OF, np.int64), chosen, np.zeros(KEPT_OF - 1, np.int64))))
+    before = sums[KEPT_OF - 1 : KEPT_OF - 1 + count] - sums[:count]
+    after = sums[2 * KEPT_OF - 1 :] - sums[KEPT_OF : KEPT_OF + count]
+    places = np.flatnonzero(chosen | (before == 0) | (after == 0))
+    return values[places], places
 
 
 def _short_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -73,161 +88,109 @@ def _short_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterat
             yield batch.slice(at, rows)
 
 
-def _by_value(doc_id: int, values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each value once, the document, how many places it has there, and all places in order."""
-    order = np.argsort(values, kind="stable")
-    values = values[order]
-    starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[: len(values)])
-    return values[starts].view(np.int64), np.full(len(starts), doc_id, np.int64), np.diff(np.append(starts, len(values))), places[order].astype(np.int32)
-
-
-def _place_lists(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    values, docs, counts, places = (np.concatenate(x) for x in zip(*found))
-    offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(values), pa.array(docs), pa.ListArray.from_arrays(offsets, places)], ["seed", "doc_id", "places"])
-
-
-def _emit_seed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds of a batch of texts, twice if two texts have them, packed by their first 12 bits; of the rest 32 bits stay."""
-    for batch in _short_batches(batches):
-        found = [np.unique(seeds(word_hashes(text.as_py())) >> np.uint64(20)) for text in batch["text"]]
-        values = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
-        third = np.concatenate((np.zeros(min(2, len(values)), bool), values[2:] == values[:-2]))
-        values = values[~third]
-        edges = np.searchsorted(values, np.arange(4097, dtype=np.uint64) << np.uint64(32))
-        packed = pa.Array.from_buffers(pa.binary(), 4096, [None, pa.py_buffer((edges * 4).astype(np.int32)), pa.py_buffer(values.astype(np.uint32))])
-        full = pa.array(np.diff(edges) > 0)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(4096, dtype=np.int32)), packed], ["part", "seeds"]).filter(full)
-
+def match_first(values: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pair each row with one of the first document, by number, that has the same value: (rows, partners).
 
-def _emit_shared_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, ("part",)):
-        parts, packed = table["part"].to_numpy(), table["seeds"].to_pylist()
-        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
-        out = []
-        for a, b in zip(edges, edges[1:]):
-            values = np.sort(np.frombuffer(b"".join(packed[a:b]), np.uint32))
-            bits = np.zeros(1 << 16, bool)
-            bits[values[1:][values[1:] == values[:-1]] >> 16] = True
-            out.append(np.packbits(bits).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(parts[edges[:-1]]), pa.array(out, pa.binary())], ["part", "bits"])
-
-
-def shared_seed_bits(docs: DataFrame) -> np.ndarray:
-    """A bit for the first 28 bits of a seed: 0 if no two texts share a seed that begins so.
-
-    Most seeds occur in one text only and need not be sorted and joined. The
-    table has 32 MB for any input; a fuller table only lets more seeds pass.
+    Rows of a document stand in the order of their places. The first place of a
+    value is paired with the first, the second with the second and so on, and
+    again from the first when the first document has fewer. So a line repeated
+    on end keeps its places in order in both documents.
     """
-    sets = docs.select("text").mapInArrow(_emit_seed_sets, "part int, seeds binary")
-    parts = sets.repartition("part").sortWithinPartitions("part").mapInArrow(_emit_shared_bits, "part int, bits binary")
-    table = np.zeros((4096, 1 << 13), np.uint8)
-    for row in parts.collect():
-        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
-
-
-def _emit_seeds(shared: np.ndarray):
+    order = np.argsort(values, kind="stable")
+    again = values[order[1:]] == values[order[:-1]]
+    order = order[np.concatenate((again, [False])) | np.concatenate(([False], again))] if len(order) else order
+    order = order[np.lexsort((docs[order], values[order]))]
+    own, held = values[order], docs[order]
+    new_value = np.concatenate(([True], own[1:] != own[:-1]))[: len(own)]
+    new_doc = new_value | np.concatenate(([True], held[1:] != held[:-1]))[: len(own)]
+    at = np.arange(len(own))
+    value_start = np.maximum.accumulate(np.where(new_value, at, 0))
+    doc_start = np.maximum.accumulate(np.where(new_doc, at, 0))
+    sizes = np.diff(np.append(np.flatnonzero(new_doc), len(own)))
+    later = np.flatnonzero(doc_start != value_start)
+    first_size = sizes[(np.cumsum(new_doc) - 1)[value_start[later]]]
+    return order[later], order[value_start[later] + (later - doc_start[later]) % first_size]
+
+
+SEEDS = "part int, docs array<long>, places array<int>, seeds array<int>, others array<long>, other_places array<int>"
+MATCHES = "later long, earlier long, at int, earlier_at int, seed int"
+
+
+def _lists(edges: np.ndarray, *columns: np.ndarray) -> list[pa.ListArray]:
+    offsets = pa.array(edges.astype(np.int32))
+    return [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]
+
+
+def _match_group(found: list[tuple[int, np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
+    """Match the seeds of some texts with each other; deal out those that are left, and the matches, over the parts."""
+    found = sorted(found, key=lambda f: f[0])
+    kept = [seeds(hashes) for _, hashes in found]
+    values, places = (np.concatenate(x) for x in zip(*kept))
+    docs = np.repeat(np.array([doc_id for doc_id, _ in found], np.int64), [len(v) for v, _ in kept])
+    places, names = places.astype(np.int32), values.astype(np.uint32).view(np.int32)
+    later, earlier = match_first(values, docs)
+    left = np.ones(len(values), bool)
+    left[later] = False
+    left = np.flatnonzero(left)
+    part = ((values[left] >> np.uint64(32) & np.uint64(0x7FFFFFFF)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    left, part = left[order], part[order]
+    edges = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))[: len(part)])
+    names_of = [f.split()[0] for f in SEEDS.split(", ")]
+    rows = _lists(np.append(edges, len(part)), docs[left], places[left], names[left])
+    none = [pa.nulls(len(edges), rows[0].type), pa.nulls(len(edges), rows[1].type)]
+    yield pa.RecordBatch.from_arrays([pa.array(part[edges]), *rows, *none], names_of)
+    edges = np.arange(0, len(later), 4096)
+    rows = _lists(np.append(edges, len(later)), docs[later], places[later], names[later], docs[earlier], places[earlier])
+    spread = (np.arange(len(edges)) + abs(found[0][0])) % parts
+    yield pa.RecordBatch.from_arrays([pa.array(spread.astype(np.int32)), *rows], names_of)
+
+
+def _emit_seeds(parts: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, words = [], 0
         for batch in _short_batches(batches):
-            out = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                values = seeds(word_hashes(text.as_py()))
-                bit = values >> np.uint64(36)
-                places = np.flatnonzero(shared[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7)).astype(np.uint8)) & 1)
-                out.append(_by_value(doc_id, values[places], places))
-            if out:
-                yield _place_lists(out)
+                found.append((doc_id, word_hashes(text.as_py())))
+                words += len(found[-1][1])
+                if words >= GROUP_WORDS:
+                    yield from _match_group(found, parts)
+                    found, words = [], 0
+        if found:
+            yield from _match_group(found, parts)
 
     return emit
 
 
-def _emit_stretches(size: int):
-    """Stretches of ``size`` neighbouring seeds that all are shared, from rows (doc_id, at, seed) sorted by place."""
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ("doc_id",)):
-            docs, at, values = (table[c].to_numpy() for c in ("doc_id", "at", "seed"))
-            once = np.concatenate(([True], (np.diff(docs) != 0) | (np.diff(at) != 0)))
-            docs, at, values = docs[once], at[once].astype(np.int64), values[once].view(np.uint64)
-            edges = np.concatenate(([0], np.flatnonzero((np.diff(docs) != 0) | (np.diff(at) != 1)) + 1, [len(at)]))
-            long = np.flatnonzero(np.diff(edges) >= size)
-            by_doc: dict[int, list] = {}
-            for a, b in zip(edges[long].tolist(), edges[long + 1].tolist()):
-                by_doc.setdefault(int(docs[a]), []).append((stretch_hashes(values[a:b], size), at[a : b - size + 1]))
-            if by_doc:
-                yield _place_lists([_by_value(doc, *(np.concatenate(x) for x in zip(*parts))) for doc, parts in by_doc.items()])
-
-    return emit
-
-
-PLACES = "seed long, doc_id long, places array<int>"
-
-
-def _held_by_several(found: DataFrame) -> DataFrame:
-    """The rows whose seed two documents or more have, with the first and the last of them."""
-    ends = found.groupBy(F.col("seed").alias("shared")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return found.join(ends.filter("first < last"), F.col("seed") == F.col("shared")).drop("shared")
-
-
-def _pairs(later: str, earlier: str, later_places: str, earlier_places: str) -> Column:
-    """The places of a seed in the later document, each with one in the earlier document.
-
-    The first place is paired with the first, the second with the second and so
-    on, and again from the first when the earlier document has fewer. So a line
-    repeated on end keeps its places in order in both documents.
-    """
-    return F.transform(
-        later_places,
-        lambda at, nth: F.struct(
-            F.col(later).alias("later"),
-            F.col(earlier).alias("earlier"),
-            at.alias("at"),
-            F.get(earlier_places, nth % F.size(earlier_places)).alias("earlier_at"),
-        ),
-    )
-
-
-def _with_first(held: DataFrame) -> DataFrame:
-    """Each document's places of a seed, paired with those in the first document that has it."""
-    firsts = held.filter("doc_id = first").groupBy(F.col("seed").alias("shared")).agg(F.min("places").alias("first_places"))
-    others = held.filter("doc_id != first").join(firsts, F.col("seed") == F.col("shared"))
-    return others.select(F.explode(_pairs("doc_id", "first", "places", "first_places")).alias("pair")).select("pair.*")
-
-
-def _with_last(held: DataFrame) -> DataFrame:
-    """Each document's places of a seed, paired with as many in the last document that has it."""
-    lasts = held.filter("doc_id = last").groupBy(F.col("seed").alias("shared")).agg(F.min("places").alias("last_places"))
-    others = held.filter("doc_id != first and doc_id != last").join(lasts, F.col("seed") == F.col("shared"))
-    others = others.withColumn("last_places", F.slice("last_places", F.lit(1), F.size("places")))
-    return others.select(F.explode(_pairs("last", "doc_id", "last_places", "places")).alias("pair")).select("pair.*")
-
-
-def shared_seeds(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Seeds that documents share: (later, earlier, at, earlier_at), places counted in words.
-
-    A seed in n documents is not paired off between all of them: each document
-    is paired with the first and with the last that have it, by doc_id. Those
-    may hold little else of a passage, so each stretch of ``min_words`` words is
-    also paired with the first document that has all of it, and given by its
-    first and last seed.
+def _emit_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [f.split()[0] for f in MATCHES.split(", ")]
+    for table in whole_groups(batches, ("part",)):
+        matched = table["others"].is_valid()
+        done = table.filter(matched)
+        columns = [done[c].combine_chunks().flatten() for c in ("docs", "others", "places", "other_places", "seeds")]
+        for at in range(0, len(columns[0]), 1 << 16):
+            yield pa.RecordBatch.from_arrays([c.slice(at, 1 << 16) for c in columns], names)
+        rest = table.filter(pa.compute.invert(matched))
+        docs, places, own = (rest[c].combine_chunks().flatten().to_numpy() for c in ("docs", "places", "seeds"))
+        part = np.repeat(rest["part"].to_numpy().astype(np.int64), pa.compute.list_value_length(rest["docs"]).to_numpy())
+        later, earlier = match_first(part << 32 | own.view(np.uint32), docs)
+        for at in range(0, len(later), 1 << 16):
+            a, b = later[at : at + (1 << 16)], earlier[at : at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (docs[a], docs[b], places[a], places[b], own[a])], names)
+
+
+def shared_seeds(texts: DataFrame) -> DataFrame:
+    """Seeds that documents share: (later, earlier, at, earlier_at, seed), places counted in words.
+
+    Most seeds occur in one text only. They are shuffled in packed rows, eight
+    bytes and a document's number each. Seeds that texts of one group share are
+    matched before the shuffle, so a line that very many texts have does not
+    meet in one task.
     """
-    texts = docs.filter("doc_id is not null and text is not null").select("doc_id", "text")
-    found = written(texts.mapInArrow(_emit_seeds(shared_seed_bits(texts)), PLACES), "passage-seeds")
-    held = written(_held_by_several(found), "passage-shared-seeds")
-    size = max(min_words - SEED_WORDS + 1, 1)
-    stretches = written(
-        held.select("doc_id", F.explode("places").alias("at"), "seed")
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id", "at")
-        .mapInArrow(_emit_stretches(size), PLACES),
-        "passage-stretches",
-    )
-    whole = _with_first(_held_by_several(stretches))
-    steps = F.explode(F.sequence(F.lit(0), F.lit(size - 1 + MAX_STEP), F.lit(MAX_STEP)))
-    whole = whole.withColumn("step", steps).withColumn("step", F.least("step", F.lit(size - 1)))
-    whole = whole.select("later", "earlier", (F.col("at") + F.col("step")).alias("at"), (F.col("earlier_at") + F.col("step")).alias("earlier_at"))
-    return _with_first(held).unionByName(_with_last(held)).unionByName(whole)
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(256, chars // PART_CHARS)
+    packed = texts.mapInArrow(_emit_seeds(parts), SEEDS)
+    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(_emit_matches, MATCHES)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
@@ -309,51 +272,101 @@ def chain_runs(runs: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
-def _emit_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, ("later", "earlier")):
-        later, earlier, at, other = (table[c].to_numpy() for c in ("later", "earlier", "at", "earlier_at"))
-        pair = np.cumsum(np.concatenate(([0], (np.diff(later) != 0) | (np.diff(earlier) != 0))))
-        once = np.concatenate(([True], (np.diff(pair) != 0) | (np.diff(at) != 0) | (np.diff(other) != 0)))
-        several = once & (np.bincount(pair, once)[pair] > 1)
-        later, earlier, at, other, pair = (x[several] for x in (later, earlier, at, other, pair))
-        if not len(at):
-            continue
-        order = np.lexsort((at, at - other, pair))
-        at, other, pair = at[order].astype(np.int64), other[order].astype(np.int64), pair[order]
-        later, earlier = later[order], earlier[order]
-        new = (np.diff(pair) != 0) | (np.diff(at - other) != 0) | (np.diff(at) > MAX_STEP)
-        starts = np.concatenate(([0], np.flatnonzero(new) + 1))
-        stops = np.concatenate((starts[1:], [len(at)])) - 1
-        runs = np.stack((at[starts], other[starts], at[stops] - at[starts]), axis=1)
-        edges = np.concatenate(([0], np.flatnonzero(np.diff(pair[starts])) + 1, [len(starts)])).tolist()
-        rows = []
-        for a, b in zip(edges, edges[1:]):
-            for chain in chain_runs(runs[a:b]):
-                if len(chain) > 1 or chain[0, 2]:
-                    rows.append((later[starts[a]], earlier[starts[a]], chain))
-        if rows:
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "later": [int(r[0]) for r in rows],
-                    "earlier": [int(r[1]) for r in rows],
-                    "runs": pa.array([r[2].ravel() for r in rows], pa.list_(pa.int64())),
-                }
-            )
+def uncovered_stretches(doc: np.ndarray, at: np.ndarray, seed: np.ndarray, run: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Stretches of shared seeds over ``size`` words that no run holds as a whole: (doc, at, hash).
 
+    The rows are matches sorted by run and place. A stretch begins at a shared
+    seed, and all seeds in it are shared, though with different documents.
+    """
+    order = np.lexsort((at, doc))
+    new = np.concatenate(([True], (np.diff(doc[order]) != 0) | (np.diff(at[order]) != 0)))
+    number = np.empty(len(at), np.int64)
+    number[order] = np.cumsum(new) - 1
+    doc, place, value = doc[order][new], at[order][new].astype(np.int64), seed[order][new].view(np.uint32).astype(np.uint64)
+    # The last of the places that follow each other within the run of a match.
+    joined = (np.diff(run) == 0) & (np.diff(number) == 1)
+    ends = np.where(np.concatenate((joined, [False])), len(at), np.arange(len(at)))
+    covered = np.zeros(len(place), np.int64)
+    np.maximum.at(covered, number, number[np.minimum.accumulate(ends[::-1])[::-1]])
+    breaks = np.concatenate(([True], (np.diff(doc) != 0) | (np.diff(place) > KEPT_OF)))
+    segment = np.cumsum(breaks) - 1
+    wide = int(place.max()) + size + 1
+    last = np.searchsorted(segment * wide + place, segment * wide + place + size, side="right") - 1
+    wanted = np.flatnonzero((place[last] > place + size - KEPT_OF) & (covered < last))
+    powers, inverses = (
+        np.cumprod(np.append(np.uint64(1), np.full(wide, x, np.uint64)), dtype=np.uint64) for x in (_ODD, pow(_ODD, -1, 1 << 64))
+    )
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((value + np.uint64(1)) * powers[place], dtype=np.uint64)))
+    found = (sums[last[wanted] + 1] - sums[wanted]) * inverses[place[wanted]]
+    return doc[wanted], place[wanted].astype(np.int32), (found ^ found >> np.uint64(32)).view(np.int64)
 
-def seed_chains(matches: DataFrame) -> DataFrame:
-    """Chains of shared seeds: (later, earlier, runs), runs as flat triples (at, earlier_at, steps).
 
-    The seeds of one pair of documents meet in one task; they are as many as
-    the documents are long, however many documents share a passage.
+CHAINS = "later long, earlier long, runs array<int>, at int, stretch long"
+
+
+def _emit_chains(size: int | None):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [f.split()[0] for f in CHAINS.split(", ")]
+        for table in whole_groups(batches, ("later",)):
+            later, earlier, at, other, seed = (table[c].to_numpy() for c in ("later", "earlier", "at", "earlier_at", "seed"))
+            pair = np.cumsum(np.concatenate(([0], (np.diff(later) != 0) | (np.diff(earlier) != 0))))
+            order = np.lexsort((at, at - other, pair))
+            later, earlier, at, other, seed, pair = (x[order] for x in (later, earlier, at, other, seed, pair))
+            new = (np.diff(pair) != 0) | (np.diff(at - other) != 0) | (np.diff(at) > MAX_STEP)
+            starts = np.concatenate(([0], np.flatnonzero(new) + 1))
+            stops = np.concatenate((starts[1:], [len(at)])) - 1
+            runs = np.stack((at[starts], other[starts], at[stops] - at[starts]), axis=1)
+            edges = np.concatenate(([0], np.flatnonzero(np.diff(pair[starts])) + 1, [len(starts)])).tolist()
+            rows = [(starts[a], chain.ravel()) for a, b in zip(edges, edges[1:]) for chain in chain_runs(runs[a:b])]
+            first = np.array([r[0] for r in rows])
+            offsets = np.concatenate(([0], np.cumsum([len(r[1]) for r in rows])))
+            chains = _lists(offsets, np.concatenate([r[1] for r in rows]).astype(np.int32))
+            none = [pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(later[first]), pa.array(earlier[first]), *chains, *none], names)
+            if size is not None:
+                run = np.cumsum(np.concatenate(([0], new)))
+                doc, place, stretch = map(pa.array, uncovered_stretches(later, at, seed, run, size))
+                none = [pa.nulls(len(doc), pa.int64()), pa.nulls(len(doc), chains[0].type)]
+                yield pa.RecordBatch.from_arrays([doc, *none, place, stretch], names)
+
+    return emit
+
+
+def _chained(matches: DataFrame, size: int | None = None) -> DataFrame:
+    """Chains of the matches of each document, and its stretches over ``size`` words that no chain holds.
+
+    All matches of a later document meet in one task; they are as many as the
+    document is long, however many documents share a passage.
     """
     return (
-        matches.repartition("later", "earlier")
+        matches.repartition("later")
         .sortWithinPartitions("later", "earlier", "at", "earlier_at")
-        .mapInArrow(_emit_chains, "later long, earlier long, runs array<long>")
+        .mapInArrow(_emit_chains(size), CHAINS)
     )
 
 
+def seed_chains(texts: DataFrame, min_words: int) -> DataFrame:
+    """Chains of shared seeds: (later, earlier, runs), runs as flat triples (at, earlier_at, steps).
+
+    A stretch whose seeds all are shared, but with different earlier documents,
+    may still be an exact repeat of a passage that some other document has. It
+    is paired with the first document that has the same stretch.
+    """
+    # Within an exact repeat of min_words words the first kept seed comes after KEPT_OF - 1 words at most.
+    size = max(min_words - SPAN - KEPT_OF + 1, 1)
+    found = written(_chained(shared_seeds(texts), size), "passage-chains")
+    stretches = found.filter("earlier is null").select("later", "at", "stretch")
+    firsts = stretches.groupBy(F.col("stretch").alias("held")).agg(F.min(F.struct("later", "at")).alias("first"))
+    ends = F.explode(F.array(F.lit(0), F.lit(size))).alias("step")
+    matches = (
+        stretches.join(firsts, F.col("stretch") == F.col("held"))
+        .filter("later != first.later")
+        .select("later", F.col("first.later").alias("earlier"), "at", F.col("first.at").alias("earlier_at"), ends)
+        .select("later", "earlier", (F.col("at") + F.col("step")).alias("at"), (F.col("earlier_at") + F.col("step")).alias("earlier_at"), F.lit(0).alias("seed"))
+    )
+    return found.filter("earlier is not null").unionByName(_chained(matches)).select("later", "earlier", "runs")
+
+
 def align(own: np.ndarray, other: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each word of ``own`` its partner's place in ``other`` (-1 for none) and whether the two are equal.
 
@@ -459,26 +472,53 @@ def _emit_passages(min_words: int, min_share: float):
 PASSAGE_COLUMNS = ("doc_id", "start_word", "n_words", "earlier_doc_id", "earlier_start_word", "earlier_n_words", "equal_share")
 
 
+def copied_texts(texts: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one has: (copy_id, original_id), the original being the first."""
+    hashed = texts.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    firsts = hashed.groupBy(F.col("a").alias("first_a"), F.col("b").alias("first_b")).agg(F.min("doc_id").alias("original_id"))
+    found = hashed.join(firsts, (F.col("a") == F.col("first_a")) & (F.col("b") == F.col("first_b"))).filter("doc_id != original_id")
+    return written(found.select(F.col("doc_id").alias("copy_id"), "original_id").distinct(), "passage-copies")
+
+
+def _whole_copies(texts: DataFrame, copies: DataFrame, min_words: int) -> DataFrame:
+    """Copies as passages: the whole text, if it is long enough."""
+    originals = broadcast_if_small(written(copies.select(F.col("original_id").alias("wanted_id")).distinct(), "passage-originals"))
+    sizes = texts.join(originals, F.col("doc_id") == F.col("wanted_id")).select("wanted_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n"))
+    sizes = sizes.filter(F.col("n") >= max(min_words, 1)).distinct()
+    zero = F.lit(0).cast("long")
+    return copies.join(sizes, F.col("original_id") == F.col("wanted_id")).select(
+        F.col("copy_id").alias("doc_id"), zero.alias("start_word"), F.col("n").alias("n_words"), F.col("original_id").alias("earlier_doc_id"),
+        zero.alias("earlier_start_word"), F.col("n").alias("earlier_n_words"), F.lit(1.0).alias("equal_share"),
+    )
+
+
 def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.8) -> DataFrame:
     """Passages of a document that an earlier one, by doc_id, has too; one row per passage and pair.
 
     A passage has at least ``min_words`` words, of which ``min_share`` or more
     equal those of the other document in the same order. Words are counted
-    from 0. Each document is compared with the first and the last that share
-    its seeds, so a passage in n documents gives about 2 n rows. Null and short
-    texts have no passages; rows with a null doc_id take no part, and rows that
-    share a doc_id are one document. Only doc_id and text are read.
+    from 0. Each document is compared with the first that has its seeds, so a
+    passage in n documents gives about n rows. A copy of a whole text gives one
+    row and is not compared any further. Null and short texts have no passages;
+    rows with a null doc_id take no part, and rows that share a doc_id are one
+    document. Only doc_id and text are read.
     """
-    chains = written(
-        seed_chains(shared_seeds(docs, min_words)).withColumn("chain", F.monotonically_increasing_id()), "passage-chains"
-    )
+    texts = docs.filter("doc_id is not null and text is not null").select("doc_id", "text")
+    copies = copied_texts(texts)
+    originals = texts.join(broadcast_if_small(copies.select("copy_id")), F.col("doc_id") == F.col("copy_id"), "left_anti")
+    chains = written(seed_chains(originals, min_words).withColumn("chain", F.monotonically_increasing_id()), "passage-pairs")
+    return _aligned(docs, chains, min_words, min_share).unionByName(_whole_copies(texts, copies, min_words))
+
+
+def _aligned(docs: DataFrame, chains: DataFrame, min_words: int, min_share: float) -> DataFrame:
+    """Fetch the words along each chain, align them and return the passages."""
     last = F.slice("runs", -3, 3)
     # The only shared seeds of a short passage may lie at its very end or beginning.
     margin = min_words
 
     def request(side: int, doc: str):
         begin = F.greatest(F.get("runs", F.lit(side)) - margin, F.lit(0))
-        end = F.get(last, F.lit(side)) + F.get(last, F.lit(2)) + SEED_WORDS + margin
+        end = F.get(last, F.lit(side)) + F.get(last, F.lit(2)) + SPAN + margin
         pages = F.sequence(F.floor(begin / PAGE_WORDS), F.floor(end / PAGE_WORDS))
         return chains.select(
             "chain", F.lit(side).alias("side"), "later", "earlier", F.col(doc).alias("doc_id"), "runs", F.posexplode(pages).alias("nth", "page")

@@ -282,3 +282,45 @@ def test_queries_return_one_row_per_document(spark, sf0001):
     total = spark.read.parquet(f"{sf0001}/documents.parquet").count()
     for query in (queries.balanced_shards, queries.source_mix, queries.fingerprint_groups, queries.token_digests):
         assert query(spark, sf0001).select("doc_id").distinct().count() == total
+
+
+def few_words(seed: int, words: int) -> list[str]:
+    return np.random.default_rng(seed).choice(WORDS[:10], words).tolist()
+
+
+def shares_passage(one: list[str], other: list[str], min_words: int = 50, min_share: float = 0.8) -> bool:
+    """Whether two texts have equal words at one distance over a long enough stretch, by trying all distances."""
+    a, b = np.array(one), np.array(other)
+    for shift in range(min_words - len(a), len(b) - min_words + 1):
+        low, high = max(0, -shift), min(len(a), len(b) - shift)
+        if high - low >= min_words and passages.good_stretches(a[low:high] == b[low + shift : high + shift], min_words, min_share):
+            return True
+    return False
+
+
+def test_changed_passages_are_found_among_unrelated_texts(spark):
+    # Made-up texts of ten words only, so that unrelated ones share many short runs. Forty pairs share a passage
+    # of sixty words with 3, 6 or 12 of them changed; eight hundred other texts stand before and after them.
+    draw, texts = np.random.default_rng(12), {i if i < 400 else 1000 + i: few_words(5000 + i, 300) for i in range(800)}
+    for i in range(40):
+        passage = few_words(6000 + i, 60)
+        other = list(passage)
+        for at in draw.choice(60, (3, 6, 12)[i % 3], replace=False):
+            other[at] = WORDS[10 + at]
+        texts[500 + 2 * i] = few_words(7000 + i, 40) + passage + few_words(7100 + i, 40)
+        texts[501 + 2 * i] = few_words(7200 + i, 60) + other + few_words(7300 + i, 20)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {(r["earlier_doc_id"], r["doc_id"]) for r in passages.shared_passages(docs).collect()}
+    for part in range(3):
+        pairs = {(500 + 2 * i, 501 + 2 * i) for i in range(part, 40, 3)}
+        real = {p for p in pairs if shares_passage(texts[p[1]], texts[p[0]])}
+        assert len(real) >= 12 and len(real & found) >= 0.9 * len(real)
+    assert all(shares_passage(texts[b], texts[a]) for a, b in found)
+
+
+def test_an_exact_repeat_is_found_though_others_hold_overlapping_parts(spark):
+    # Made-up texts: 10 and 20 share sixty words; 1 and 2 hold the first and the last forty of them.
+    passage = made_up(41, 60)
+    parts = {1: passage[:40], 2: passage[20:], 10: passage, 20: passage}
+    docs = spark.createDataFrame([(i, " ".join(made_up(420 + i, 70) + p + made_up(520 + i, 70))) for i, p in parts.items()], "doc_id long, text string")
+    assert {(r["earlier_doc_id"], r["doc_id"]) for r in passages.shared_passages(docs).collect()} == {(10, 20)}
