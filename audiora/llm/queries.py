@@ -22,6 +22,7 @@ from audiora.llm import (
     sharding,
     simhash,
     url_rules,
+    warc,
 )
 from audiora.llm.tables import read_table, written
 
@@ -151,3 +152,12 @@ def best_products(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of fifty words or more that a document shares with an earlier one."""
     return passages.shared_passages(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives, repeated payloads as revisits, and read the records back."""
+    pages = warc.with_revisits(read_table(spark, root, "pages").select("page_id", "url", "html"), "page_id", "html")
+    archives = warc.normalise_archives(warc.write_archives(pages, "page_id", "url", "html"))
+    return warc.read_records(archives, with_payload=False).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
