@@ -112,8 +112,8 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
     order = np.argsort(-counts, kind="stable")
     begins, sizes = begins[order], counts[order]
     running = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), side="left")
-    came_from = np.zeros(scores.shape, np.int8)
-    same = np.arange(scores.shape[1], dtype=np.int8)
+    came_from = np.zeros(scores.shape, np.int16)
+    same = np.arange(scores.shape[1], dtype=np.int16)
     best = np.zeros((len(counts), scores.shape[1]), np.float32)
     for step, active in enumerate(running):
         at = begins[:active] + step
@@ -123,7 +123,7 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
         change = switched > now
         came_from[at] = np.where(change, top[:, None], same)
         best[:active] = np.where(change, switched, now) + scores[at]
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), np.int16)
     state = best.argmax(axis=1)
     for step in range(len(running) - 1, -1, -1):
         active = running[step]

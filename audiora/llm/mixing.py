@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Seed of the hash that decides about a document's extra copy.
 COPY_SEED = 20_011
 
+# Columns that the mix adds to the documents.
+ADDED = ("size", "source_size", "target", "copies")
+
 
 def word_count(text: str = "text"):
     """Number of words of a text; none for a null text."""
@@ -67,14 +70,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, s
     a hash of its doc_id, read as a number from 0 to 1, is below the rate's
     fraction. Reruns agree. Rows that share a doc_id decide alike; documents
     with a null source form a source of their own; documents without words
-    have size 0 and are taken like others. Columns of the four names are
-    replaced, all other columns are kept.
+    have size 0 and are taken like others. Columns of the four names stay under
+    names that begin with ``_kept_``, and ``emit_copies`` gives them back.
 
     ``weights`` has one row per source: (source, weight); a source without
     a weight gets the target 0.
     """
     size = word_count() if size is None else size
-    sized = docs.withColumn("size", size).drop("source_size", "target", "copies")
+    kept = {c: f"_kept_{c}" for c in ADDED if c in docs.columns}
+    sized = docs.withColumn("_size", size).withColumnsRenamed(kept).withColumnRenamed("_size", "size")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     # The written table holds one row per source, so Spark knows its size and joins accordingly.
     targets = written(source_targets(sizes, weights, max_repeats), "source-targets")
@@ -89,12 +93,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, s
 
 
 def emit_copies(mixed: DataFrame) -> DataFrame:
-    """One row per copy in the mix; documents with no copy are left out."""
-    return (
-        mixed.filter("copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .drop("copy", "copies", "size", "source_size", "target")
-    )
+    """One row per copy in the mix, with the documents' own columns; documents with no copy are left out."""
+    copies = mixed.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return copies.drop("_copy", *ADDED).withColumnsRenamed({f"_kept_{c}": c for c in ADDED})
 
 
 def cycled_weights(docs: DataFrame, weights: tuple[int, ...]) -> DataFrame:

@@ -124,25 +124,25 @@ def assign_shards(keys: DataFrame, shards: int, key: str = "doc_id", nodes_per_s
     )
     pieces = written(
         filled.filter("next is null or next > start").select(
-            F.col("_cell").alias("piece_cell"),
-            (F.col("start") - F.col("cell_start")).alias("piece_from"),
-            (F.coalesce(F.col("next"), F.lit((1 << 63) - 1)) - F.col("cell_start")).alias("piece_to"),
+            F.col("_cell").alias("_piece_cell"),
+            (F.col("start") - F.col("cell_start")).alias("_piece_from"),
+            (F.coalesce(F.col("next"), F.lit((1 << 63) - 1)) - F.col("cell_start")).alias("_piece_to"),
             F.col("run.shard").alias("shard"),
-            (F.col("run.slot") - F.col("run.start") + F.col("cell_start")).alias("slot_from"),
+            (F.col("run.slot") - F.col("run.start") + F.col("cell_start")).alias("_slot_from"),
         ),
         "ring-runs",
     )
     before = F.sum("keys").over(Window.partitionBy("_cell").orderBy("_part")) - F.col("keys")
     offsets = written(
-        parts.select(F.col("_cell").alias("offset_cell"), F.col("_part").alias("offset_part"), before.alias("offset")), "ring-parts"
+        parts.select(F.col("_cell").alias("_offset_cell"), F.col("_part").alias("_offset_part"), before.alias("_offset")), "ring-parts"
     )
     within = F.row_number().over(Window.partitionBy("_cell", "_part").orderBy("_hash", key, *others)) - 1
     return (
         placed.withColumn("_within", within)
-        .join(offsets, (F.col("_cell") == F.col("offset_cell")) & (F.col("_part") == F.col("offset_part")))
-        .withColumn("_rank", F.col("offset") + F.col("_within"))
-        .join(pieces, (F.col("_cell") == F.col("piece_cell")) & (F.col("_rank") >= F.col("piece_from")) & (F.col("_rank") < F.col("piece_to")))
-        .withColumn("slot", F.col("slot_from") + F.col("_rank"))
-        .drop("_hash", "_cell", "_part", "_within", "_rank", "offset_cell", "offset_part", "offset")
-        .drop("piece_cell", "piece_from", "piece_to", "slot_from")
+        .join(offsets, (F.col("_cell") == F.col("_offset_cell")) & (F.col("_part") == F.col("_offset_part")))
+        .withColumn("_rank", F.col("_offset") + F.col("_within"))
+        .join(pieces, (F.col("_cell") == F.col("_piece_cell")) & (F.col("_rank") >= F.col("_piece_from")) & (F.col("_rank") < F.col("_piece_to")))
+        .withColumn("slot", F.col("_slot_from") + F.col("_rank"))
+        .drop("_hash", "_cell", "_part", "_within", "_rank", "_offset_cell", "_offset_part", "_offset")
+        .drop("_piece_cell", "_piece_from", "_piece_to", "_slot_from")
     )
