@@ -48,6 +48,23 @@ def middle_date(dates: Iterable[dt.date]) -> dt.date:
     return ordered[(len(ordered) - 1) // 2]
 
 
+def united(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges [start, stop) merged where they overlap or touch, in order; request parameters, not data."""
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted(ranges):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], stop))
+        elif start < stop:
+            out.append((start, stop))
+    return out
+
+
+def united_dates(ranges: Iterable[tuple[dt.date, dt.date]]) -> list[tuple[dt.date, dt.date]]:
+    """Inclusive date ranges merged where they overlap or touch."""
+    merged = united((first.toordinal(), last.toordinal() + 1) for first, last in ranges)
+    return [(dt.date.fromordinal(start), dt.date.fromordinal(stop - 1)) for start, stop in merged]
+
+
 def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
     """First days of the months from ``first`` to ``last`` inclusive."""
     out = []

@@ -495,31 +495,39 @@ def frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
     return out.select("advertiser", "band", (w / 1000.0).alias("freq_dist000"), pct(w, F.col("universe")).alias("freq_dist_pct"))
 
 
-def reach_build_up(spark: SparkSession, root: str) -> DataFrame:
-    """Accumulative reach (1+ and 2+) of each advertiser's campaign after each spot, in air order.
+def contacts_in_order(study: AiringStudy) -> tuple[DataFrame, DataFrame]:
+    """Each advertiser's spots in air order (advertiser, seq, airing_id), and the contacts of base-day people with them.
 
-    Each person's contacts are numbered in air order; the person joins the 1+
-    audience at their first contact and the 2+ audience at their second, so a
-    running sum over the advertiser's spots gives the build-up without any
-    distinct count inside a window.
+    A contact (advertiser, seq, resp_id, weight, k) is the person's k-th with the advertiser.
     """
-    study = AiringStudy(spark, root)
     spots = ao.spot_advertisers(study.airings().where(F.col("issue_type") == AD))
     timing = study.airings().select("airing_id", "start_ts")
     ordered = spots.join(timing, on="airing_id").withColumn(
         "seq", F.row_number().over(Window.partitionBy("advertiser").orderBy("start_ts", "airing_id")).cast("long")
-    )
+    ).select("advertiser", "seq", "airing_id")
     contacts = study.contacts().where(F.col("contact")).select("airing_id", "resp_id")
     base = pn.base_day_rows(study.panel(), study.base).select("resp_id", "weight")
-    hits = ordered.select("advertiser", "airing_id", "seq").join(contacts, on="airing_id").join(base, on="resp_id")
+    hits = ordered.join(contacts, on="airing_id").join(base, on="resp_id")
     k = F.row_number().over(Window.partitionBy("advertiser", "resp_id").orderBy("seq"))
-    firsts = hits.withColumn("k", k).where(F.col("k") <= 2)
-    steps = firsts.groupBy("advertiser", "seq").agg(
+    return ordered, hits.withColumn("k", k)
+
+
+def reach_build_up(spark: SparkSession, root: str) -> DataFrame:
+    """Accumulative reach (1+ and 2+) of each advertiser's campaign after each spot, in air order.
+
+    Each person's contacts are numbered in air order; the person joins the 1+
+    audience at their first contact and the 2+ audience at their second, so a
+    running sum over the advertiser's spots gives the build-up without any
+    distinct count inside a window.
+    """
+    study = AiringStudy(spark, root)
+    ordered, hits = contacts_in_order(study)
+    steps = hits.where(F.col("k") <= 2).groupBy("advertiser", "seq").agg(
         F.sum(F.when(F.col("k") == 1, F.col("weight"))).alias("d1"),
         F.sum(F.when(F.col("k") == 2, F.col("weight"))).alias("d2"),
     )
     run = Window.partitionBy("advertiser").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    built = ordered.select("advertiser", "seq", "airing_id").join(steps, on=["advertiser", "seq"], how="left")
+    built = ordered.join(steps, on=["advertiser", "seq"], how="left")
     built = built.withColumn("a1", F.sum(F.coalesce("d1", F.lit(0.0))).over(run)).withColumn(
         "a2", F.sum(F.coalesce("d2", F.lit(0.0))).over(run)
     )
@@ -534,6 +542,37 @@ def reach_build_up(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def frequency_build_up(spark: SparkSession, root: str) -> DataFrame:
+    """How many people have had each number of contacts with an advertiser's campaign after every spot, in air order.
+
+    A person enters a band of contacts at the contact with its lowest number
+    and leaves it at the one after its highest. The running sum of these steps
+    over the spots is the band's audience, which can fall again.
+    """
+    study = AiringStudy(spark, root)
+    ordered, hits = contacts_in_order(study)
+    changes = []
+    for name, low, high in FREQUENCY_BANDS:
+        changes.append(F.when(F.col("k") == low, F.struct(F.lit(name).alias("band"), F.lit(1).alias("sign"))))
+        if high is not None:
+            changes.append(F.when(F.col("k") == high + 1, F.struct(F.lit(name).alias("band"), F.lit(-1).alias("sign"))))
+    turning = sorted({k for _, low, high in FREQUENCY_BANDS for k in (low, high and high + 1) if k})
+    moved = hits.where(F.col("k").isin(turning)).withColumn("change", F.explode(F.array_compact(F.array(*changes))))
+    steps = moved.groupBy("advertiser", "seq", "change.band").agg(F.sum(F.col("change.sign") * F.col("weight")).alias("step"))
+    built = rc.band_grid(ordered, FREQUENCY_BANDS).join(steps, on=["advertiser", "seq", "band"], how="left")
+    run = Window.partitionBy("advertiser", "band").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    # Sums of fractions: a band that everyone has left may end a little below zero.
+    people = F.greatest(F.sum(F.coalesce("step", F.lit(0.0))).over(run), F.lit(0.0))
+    return attach(built.withColumn("people", people), _base_universe(study)).select(
+        "advertiser",
+        "seq",
+        "airing_id",
+        "band",
+        (F.col("people") / 1000.0).alias("freq_dist000"),
+        pct(F.col("people"), F.col("universe")).alias("freq_dist_pct"),
+    )
+
+
 def spot_report_frame(study: AiringStudy) -> DataFrame:
     s = sales_frame(study)
     m = standard_ratings(s)

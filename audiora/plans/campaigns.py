@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiora.functions.calendar import week_monday
 from audiora.functions.stats import pct, ratio
 from audiora.operators import airings as ao
 from audiora.operators import panel as pn
@@ -129,3 +130,38 @@ def campaign_by_parent(spark: SparkSession, root: str) -> DataFrame:
         ratio(ots, reached).alias("frequency"),
         "grp",
     )
+
+
+def product_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly reach and frequency of each advertised product on each channel.
+
+    Each flight takes its weights from a base day of its own: the middle one of
+    the days on which its spots ran, the earlier of two.
+    """
+    study = ap.AiringStudy(spark, root)
+    spots = study.airings().where(F.col("issue_type") == ap.AD)
+    flight = ["week", "media_id", "product"]
+    aired = spots.select(
+        week_monday("adate").alias("week"), "media_id", F.explode(F.array_distinct("products")).alias("product"), "adate", "airing_id"
+    ).where(F.col("product").isNotNull())
+    # A week has seven dates at most.
+    dates = F.array_sort(F.collect_set("adate"))
+    flights = aired.groupBy(*flight).agg(dates.alias("dates"), F.count(F.lit(1)).alias("quantity"))
+    flights = flights.withColumn("base_date", F.get("dates", F.floor((F.size("dates") - 1) / 2).cast("int"))).drop("dates")
+    seen = study.contacts().where(F.col("contact")).select("airing_id", "resp_id")
+    people = aired.select(*flight, "airing_id").join(seen, on="airing_id").groupBy(*flight, "resp_id").agg(F.count(F.lit(1)).alias("contacts"))
+    panel = study.panel().select("resp_id", F.col("date").alias("base_date"), "weight")
+    reach = people.join(flights.select(*flight, "base_date"), on=flight).join(panel, on=["resp_id", "base_date"]).groupBy(*flight).agg(
+        F.sum("weight").alias("reach"), F.sum(F.col("weight") * F.col("contacts")).alias("ots")
+    )
+    universe = panel.groupBy("base_date").agg(F.sum("weight").alias("universe"))
+    out = flights.join(reach, on=flight, how="left").join(universe, on="base_date", how="left").fillna(0.0, ["reach", "ots"])
+    return out.select(
+        *flight,
+        "base_date",
+        "quantity",
+        (F.col("reach") / 1000.0).alias("cum_reach000"),
+        pct(F.col("reach"), F.col("universe")).alias("cum_reach_pct"),
+        (F.col("ots") / 1000.0).alias("ots000"),
+        ratio(F.col("ots"), F.col("reach")).alias("frequency"),
+    )

@@ -447,6 +447,52 @@ def web_duplication(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily and weekly audience overlap of every pair of websites and of every pair of ad networks.
+
+    People are first grouped by the exact set of sites, or networks, that they
+    used on a date or in a week; pairs are made once for each distinct set. The
+    sessions and the hits are read once.
+    """
+    study = WebStudy(spark, root)
+    sites = study.pieces().select(F.lit("site").alias("kind"), "resp_id", "date", F.col("media_id").cast("string").alias("object"))
+    hits = ad_contacts(study.t.ad_hits, study.panel(), study.first, study.last)
+    networks = hits.select(F.lit("ad_network").alias("kind"), "resp_id", "date", F.col("partner").alias("object"))
+    used = materialize(sites.distinct().unionByName(networks.distinct()))
+    panel = study.panel().select("resp_id", "date", "weight")
+    weeks = pn.week_slices(study.first, study.last)
+    thursdays = panel.where(F.col("date").isin([pn.period_middle(a, b) for a, b in weeks]))
+
+    def sets(rows: DataFrame, weights: DataFrame, mean: str, over: int, other: str) -> DataFrame:
+        found = rows.groupBy("kind", "resp_id", "date").agg(F.array_sort(F.collect_set("object")).alias("objects"))
+        weighted = found.join(weights, on=["resp_id", "date"], how="left")
+        people = (F.coalesce("weight", F.lit(0.0)) / F.lit(1000.0 * over)).alias(mean)
+        return weighted.select("kind", "objects", people, F.lit(0.0).alias(other))
+
+    daily = sets(used, panel, "adr", study.days, "awr")
+    by_week = used.withColumn("date", week_monday("date"))
+    weekly = sets(by_week, thursdays.withColumn("date", week_monday("date")), "awr", len(weeks), "adr")
+    packed = daily.unionByName(weekly).groupBy("kind", "objects").agg(F.sum("adr").alias("adr"), F.sum("awr").alias("awr"))
+    both = F.flatten(F.transform("objects", lambda a: F.transform("objects", lambda b: F.struct(a.alias("object"), b.alias("other_object")))))
+    pairs = packed.select("kind", "adr", "awr", F.explode(both).alias("pair")).groupBy("kind", "pair.object", "pair.other_object").agg(
+        F.sum("adr").alias("adr"), F.sum("awr").alias("awr")
+    )
+    own = Window.partitionBy("kind", "object")
+
+    def of_own(value: str) -> Column:
+        return pct(F.col(value), F.max(F.when(F.col("object") == F.col("other_object"), F.col(value))).over(own))
+
+    return pairs.select(
+        "kind",
+        "object",
+        "other_object",
+        F.col("adr").alias("adr_dupl000"),
+        F.col("awr").alias("awr_dupl000"),
+        of_own("adr").alias("adr_dupl_pct"),
+        of_own("awr").alias("awr_dupl_pct"),
+    )
+
+
 SEED = 200001
 
 

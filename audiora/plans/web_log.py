@@ -54,12 +54,12 @@ def rule_tree_search(
     day: dt.date = dt.date(2026, 3, 15),
     resources: tuple[int, ...] = (50000, 50001, 50002, 50003),
     name_pattern: str = "^(news|sport)[0-9]+",
-    skip: int = 0,
+    skip: int = 5,
 ) -> DataFrame:
     """Collection rules in force on a day with their web product, found by resource or name, newest first.
 
     The pattern ignores case. Rows are numbered in order and the first
-    ``skip`` are left out. The rules are a small table, so one window orders them all.
+    ``skip``, by default five, are left out. The rules are a small table, so one window orders them all.
     """
     t = Tables(spark, root)
     products = t.media_catalog.where(F.col("kind") == "web").select("media_id", "name", "resource_id", "holding_id", "theme_id")

@@ -8,6 +8,11 @@ from audiora.plans import airings, campaigns, cross_media, search, survey, tags,
 from tests.oracle import compare, compare_bag, duck, sql_for
 
 CASES = {
+    "reach_with_totals": (tv_detail.reach_with_totals, ["media_id", "place", "week"]),
+    "schedule_rating": (tv_detail.schedule_rating, ["media_id", "day_type"]),
+    "frequency_build_up": (airings.frequency_build_up, ["advertiser", "seq", "band"]),
+    "product_flights": (campaigns.product_flights, ["week", "media_id", "product"]),
+    "audience_overlap": (web.audience_overlap, ["kind", "object", "other_object"]),
     "period_average_reach": (cross_media.period_average_reach, ["media_id", "grain"]),
     "programme_platform_reach": (tv_detail.programme_platform_reach, ["date", "title_id", "platform", "playback"]),
     "viewing_facts_load": (cross_media.viewing_facts_load, ["resp_id", "media_id", "date"]),
