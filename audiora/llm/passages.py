@@ -39,7 +39,7 @@ PAGE_WORDS = 64
 # Words hashed at a time.
 STRETCH = 1 << 16
 # Seeds of texts with about so many words are matched before the shuffle.
-GROUP_WORDS = 1 << 20
+GROUP_WORDS = 1 << 18
 # Characters of text for each part into which the seeds are dealt out.
 PART_CHARS = 1 << 23
 WORD = r"[^\x20\x09-\x0D]+"
@@ -158,6 +158,8 @@ def _emit_seeds(parts: int):
                     found, words = [], 0
         if found:
             yield from _match_group(found, parts)
+        # Python workers are used again, so what this step held goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return emit
 
@@ -465,6 +467,7 @@ def _emit_passages(min_words: int, min_share: float):
                     )
             if found:
                 yield pa.RecordBatch.from_pydict(dict(zip(PASSAGE_COLUMNS, map(list, zip(*found)))))
+        pa.default_memory_pool().release_unused()
 
     return emit
 
