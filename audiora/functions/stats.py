@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,34 +39,28 @@ def normal_cdf(z: Column) -> Column:
     return F.lit(0.5) * (F.lit(1.0) + _erf(z / F.lit(math.sqrt(2.0))))
 
 
-def _solve_nbd_a(mu: np.ndarray, p0: np.ndarray, steps: int = 200) -> np.ndarray:
-    """Solve p0 = (1 + a) ** (-mu / a) for a > 0 by bisection on log(a).
+# Halvings of the range in which the shape is searched; more don't change a double.
+NBD_STEPS = 64
 
-    Returns NaN where no NBD fits (p0 at or below the Poisson limit exp(-mu),
-    or p0 outside (0, 1)).
+
+def nbd_shape(mu: Column, p0: Column) -> Column:
+    """NBD parameter ``a`` with which a mean of ``mu`` contacts leaves the share ``p0`` unreached.
+
+    Solves p0 = (1 + a) ** (-mu / a) by bisection on log(a) in a fixed number
+    of steps. Null where no NBD fits: p0 is 0 or 1, or not above the Poisson
+    share exp(-mu).
     """
-    mu = np.asarray(mu, dtype="float64")
-    p0 = np.asarray(p0, dtype="float64")
-    ok = (p0 > 0) & (p0 < 1) & (mu > 0) & (p0 > np.exp(-mu))
-    lo = np.full(mu.shape, -30.0)
-    hi = np.full(mu.shape, 30.0)
-    target = np.log(np.where(ok, p0, 0.5))
-    safe_mu = np.where(ok, mu, 1.0)
-    for _ in range(steps):
-        mid = (lo + hi) / 2
-        a = np.exp(mid)
-        value = -(safe_mu / a) * np.log1p(a)
-        # value rises with a, from -mu towards 0.
-        below = value < target
-        lo = np.where(below, mid, lo)
-        hi = np.where(below, hi, mid)
-    return np.where(ok, np.exp((lo + hi) / 2), np.nan)
+    target = F.ln(p0)
 
+    def halve(span: Column, _: Column) -> Column:
+        middle = (span["low"] + span["high"]) / 2
+        # The left side rises with a, from -mu towards 0.
+        below = -(mu / F.exp(middle)) * F.log1p(F.exp(middle)) < target
+        return F.struct(F.when(below, middle).otherwise(span["low"]).alias("low"), F.when(below, span["high"]).otherwise(middle).alias("high"))
 
-@pandas_udf(DoubleType())
-def nbd_shape(mu: pd.Series, p0: pd.Series) -> pd.Series:
-    """NBD parameter ``a`` fitted to mean contacts and the unreached share (one row per cell)."""
-    return pd.Series(_solve_nbd_a(mu.to_numpy(dtype="float64", na_value=np.nan), p0.to_numpy(dtype="float64", na_value=np.nan)))
+    start = F.struct(F.lit(-30.0).alias("low"), F.lit(30.0).alias("high"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(NBD_STEPS)), start, halve, lambda span: F.exp((span["low"] + span["high"]) / 2))
+    return F.when((p0 > 0) & (p0 < 1) & (mu > 0) & (p0 > F.exp(-mu)), found)
 
 
 def nbd_reach_share(mu: Column, p0: Column, mu_target: Column) -> Column:
@@ -84,6 +77,6 @@ def nbd_reach_share(mu: Column, p0: Column, mu_target: Column) -> Column:
     observed = F.lit(1.0) - p0
     return (
         F.when((p0 <= 0) | (p0 >= 1) | mu.isNull() | (mu <= 0), observed)
-        .when(F.isnan(a), poisson)
+        .when(a.isNull(), poisson)
         .otherwise(nbd)
     )

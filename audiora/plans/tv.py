@@ -764,6 +764,8 @@ def segment_followup(spark: SparkSession, root: str) -> DataFrame:
 
 
 PLAYBACK_MODES = ["live", "same_day", "consolidated"]
+# Recorded viewing counts up to this many days after the broadcast.
+PLAYBACK_DAYS = 28
 
 
 def playback_rating(spark: SparkSession, root: str) -> DataFrame:
@@ -773,7 +775,7 @@ def playback_rating(spark: SparkSession, root: str) -> DataFrame:
     lo, hi = vw.period_bounds(study.first, study.last)
     sess = (
         t.media_sessions.where(F.col("end_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
-        .where(F.col("end_ts") > ntz_literal(lo))
+        .where((F.col("end_ts") > ntz_literal(lo)) & (F.col("start_ts") < ntz_literal(hi + dt.timedelta(days=PLAYBACK_DAYS))))
         .join(vw.media_of_kind(t.media_catalog, "tv"), on="media_id", how="left_semi")
     )
     recorded = F.col("playback").isin(1, 2) & F.col("broadcast_ts").isNotNull()
