@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from audiora.plans import airings, campaigns, cross_media, search, survey, tags, tv, tv_detail, web, web_log
+from audiora.plans import airings, audience_sets, campaigns, cross_media, search, survey, tags, tv, tv_detail, web, web_log
 from tests.oracle import compare, compare_bag, duck, sql_for
 
 CASES = {
+    "audience_sets": (audience_sets.audience_sets, ["group_name", "dates"]),
     "reach_with_totals": (tv_detail.reach_with_totals, ["media_id", "place", "week"]),
     "schedule_rating": (tv_detail.schedule_rating, ["media_id", "day_type"]),
     "frequency_build_up": (airings.frequency_build_up, ["advertiser", "seq", "band"]),
