@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from audiora.llm.tables import written
 
 SCALE = 1024
+# The number of blocks while their size lies between these two.
+BLOCKS = 24
+LEAST_ROWS, MOST_ROWS = 4096, 1 << 18
 
 
 def whole_number_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -48,8 +51,21 @@ def _nearest_pivot(matrix: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray,
     return cell, np.sqrt(((rows - centres[cell]) ** 2).sum(axis=1))
 
 
+def _group_cells(centres: np.ndarray, count: np.ndarray, rows: int) -> np.ndarray:
+    """Number of the group of each cell: neighbours along the longest axis of the pivots, together ``rows`` vectors at most."""
+    middle = centres - centres.sum(axis=0) / max(len(centres), 1)
+    axis = np.linalg.svd(middle, full_matrices=False)[2][:1] if middle.size else np.zeros((1, centres.shape[1]))
+    group, number, held = np.zeros(len(count), np.int64), 0, 0
+    for cell in np.argsort((middle @ axis.T).ravel(), kind="stable"):
+        if held and held + count[cell] > rows:
+            number, held = number + 1, 0
+        group[cell] = number
+        held += count[cell]
+    return group
+
+
 def top_products(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, rows_per_block: int = 4096, max_pivots: int = 512
+    vectors: DataFrame, queries: DataFrame, k: int = 10, rows_per_block: int | None = None, max_pivots: int = 512
 ) -> DataFrame:
     """The k highest inner products of each query with all vectors but its own: (query_id, rank, vec_id, score).
 
@@ -63,12 +79,19 @@ def top_products(
     For a query q and a cell around c with radius r, no product exceeds
     q.c + |q| r. The k-th best product with the pivots themselves, or with the
     worst cases of the best cells, is a floor for the k-th best result, so a
-    query visits only cells that can reach it. Crowded cells are cut into
-    blocks, each solved on its own; at most k rows per query and block go on.
+    query visits only cells that can reach it. Neighbouring cells make a block,
+    which gets each query once, and crowded cells are cut into several. Each
+    block is solved on its own; at most k rows per query and block go on.
+
+    Unless ``rows_per_block`` says otherwise, blocks grow with the data up to
+    what a task can hold, so that the copies of queries stay in proportion.
     """
     vectors = written(vectors, "vectors")
-    total, width = vectors.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
-    wanted = int(min(max_pivots, max(1, total // rows_per_block)))
+    largest = F.max(F.array_max(F.transform("v", lambda x: F.greatest(x, -x))))
+    total, width, most = vectors.agg(F.count(F.lit(1)), F.max(F.size("v")), largest).first()
+    kind = "int" if max(most or 0, queries.agg(largest).first()[0] or 0) < 2**31 else "long"
+    rows_per_block = rows_per_block or min(max(total // BLOCKS, LEAST_ROWS), MOST_ROWS)
+    wanted = int(min(max_pivots, max(1, total // min(rows_per_block, LEAST_ROWS))))
     known = vectors.orderBy(F.xxhash64("id"), "id").limit(4 * max_pivots).toArrow()
     width = width or 0
     seen_ids, seen = known["id"].to_numpy(), _matrix(known["v"], width)
@@ -84,11 +107,13 @@ def top_products(
                 [batch["id"], batch["v"], pa.array(cell, pa.int32()), pa.array(distance)], ["id", "v", "cell", "distance"]
             )
 
-    placed = vectors.mapInArrow(place, "id long, v array<long>, cell int, distance double")
+    packed = vectors.select("id", F.col("v").cast(f"array<{kind}>").alias("v"))
+    placed = packed.mapInArrow(place, f"id long, v array<{kind}>, cell int, distance double")
     cells = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius")).toArrow()
     number, count, radius = (cells[c].to_numpy() for c in ("cell", "n", "radius"))
-    blocks = np.maximum(1, -(-count // rows_per_block))
     centres = pivots[number].astype(np.float64)
+    group = _group_cells(centres, count, rows_per_block)
+    blocks = np.maximum(1, -(-np.bincount(group, count).astype(np.int64) // rows_per_block))
 
     def route(batches):
         for batch in batches:
@@ -101,47 +126,53 @@ def top_products(
                 floor = np.maximum(floor, np.partition(products, -k, axis=1)[:, -k])
             slack = 1e-9 * (np.abs(middle) + reach) + 1e-6
             row, cell = np.nonzero(middle + reach + slack >= floor[:, None])
-            copies = blocks[cell]
-            row, cell = np.repeat(row, copies), np.repeat(cell, copies)
+            row, visited = np.divmod(np.unique(row * len(blocks) + group[cell]), max(len(blocks), 1))
+            copies = blocks[visited]
+            row, visited = np.repeat(row, copies), np.repeat(visited, copies)
             block = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row]), batch["v"].take(pa.array(row)), pa.array(number[cell], pa.int32()), pa.array(block, pa.int32())],
-                ["id", "v", "cell", "block"],
-            )
+            for at in range(0, len(row), 4096):
+                some = slice(at, at + 4096)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[row[some]]), batch["v"].take(pa.array(row[some])), pa.array(visited[some], pa.int32()), pa.array(block[some], pa.int32())],
+                    ["id", "v", "cells", "block"],
+                )
 
     def solve(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        order = np.argsort(rows["id"].to_numpy(), kind="stable")
-        ids, data = rows["id"].to_numpy()[order], _matrix(rows["v"], width)[order]
-        out = []
+        ids, data, out = rows["id"].to_numpy(), rows["v"].combine_chunks(), []
         for at in range(0, len(asked) if len(ids) else 0, 256):
             some = asked.slice(at, 256)
-            own = some["id"].to_numpy()
-            products = _products(_matrix(some["v"], width), data)
-            for query, scores in zip(own, products):
-                others = np.flatnonzero(ids != query)
-                if len(others) > k:
-                    least = np.partition(scores[others], -k)[-k]
-                    others = others[scores[others] >= least]
-                others = others[np.argsort(-scores[others], kind="stable")[:k]]
-                out.append((np.full(len(others), query), ids[others], scores[others]))
+            own, wanted = some["id"].to_numpy(), _matrix(some["v"], width)
+            # The best of each query so far, from one stretch of the block's vectors to the next.
+            best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(own)
+            for low in range(0, len(ids), LEAST_ROWS):
+                near = ids[low : low + LEAST_ROWS]
+                for query, scores in enumerate(_products(wanted, _matrix(data.slice(low, LEAST_ROWS), width))):
+                    others = np.flatnonzero(near != own[query])
+                    if len(others) > k:
+                        others = others[scores[others] >= np.partition(scores[others], -k)[-k]]
+                    found = np.concatenate((best[query][0], near[others])), np.concatenate((best[query][1], scores[others]))
+                    order = np.lexsort((found[0], -found[1]))[:k]
+                    best[query] = found[0][order], found[1][order]
+            out += [(np.full(len(b[0]), query), *b) for query, b in zip(own, best)]
         parts = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), parts)))
 
-    block_count = F.element_at(F.array(*map(F.lit, _by_cell(number, blocks, len(pivots)))), F.col("cell") + 1)
-    stored = placed.select("id", "v", "cell", F.pmod(F.xxhash64("id", "v"), block_count).cast("int").alias("block"))
-    asked = queries.groupBy("id").agg(F.min("v").alias("v")).mapInArrow(route, "id long, v array<long>, cell int, block int")
-    best = stored.groupBy("cell", "block").cogroup(asked.groupBy("cell", "block")).applyInArrow(
+    def of_cell(values: np.ndarray, missing: int):
+        """The value of each vector's cell, from one value per cell."""
+        known = dict(zip(number.tolist(), values.tolist()))
+        return F.element_at(F.array(*(F.lit(known.get(cell, missing)) for cell in range(len(pivots)))), F.col("cell") + 1)
+
+    block = F.pmod(F.xxhash64("id", "v"), of_cell(blocks[group], 1)).cast("int")
+    stored = placed.select("id", "v", of_cell(group, 0).cast("int").alias("cells"), block.alias("block"))
+    queries = queries.groupBy("id").agg(F.min("v").alias("v")).select("id", F.col("v").cast(f"array<{kind}>").alias("v"))
+    asked = queries.mapInArrow(route, f"id long, v array<{kind}>, cells int, block int")
+    best = stored.groupBy("cells", "block").cogroup(asked.groupBy("cells", "block")).applyInArrow(
         solve, "query_id long, vec_id long, score long"
     )
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _by_cell(number: np.ndarray, blocks: np.ndarray, cells: int) -> list[int]:
-    known = dict(zip(number.tolist(), blocks.tolist()))
-    return [known.get(cell, 1) for cell in range(cells)]
-
-
 def _worst_case(lowest: np.ndarray, count: np.ndarray, k: int) -> np.ndarray:
     """For each query the lowest product of the best cells that hold over k vectors together (one may be its own)."""
     order = np.argsort(-lowest, axis=1)
