@@ -273,6 +273,46 @@ def sales_rating(spark: SparkSession, root: str) -> DataFrame:
     return s.select("airing_id", "sales_rtg000", "sales_rtg_pct", "stand_sales_rtg_pct", "sales_affin_pct")
 
 
+def out_of_home_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Volume of each channel's advertising at home and out of home, in standard sales points over the ad breaks.
+
+    Each spot is worth its break's rating in the channel's buying audience,
+    times its length in units of the standard spot. Viewing is cut to the
+    breaks before it is split by place.
+    """
+    study = AiringStudy(spark, root)
+    places = vw.viewing_places()
+    air = study.airings()
+    spots = _spots(air)
+    # Spots of one break share its rating, so their lengths are added up first.
+    lengths = spots.groupBy("break_id", "media_id").agg(F.sum("standard_seconds").alias("seconds"))
+    breaks = air.join(lengths.select(F.col("break_id").alias("airing_id")), on="airing_id", how="left_semi")
+    sessions = vw.valid_sessions(study.t.media_sessions, study.t.media_catalog, "tv", study.first, study.last, extra=["location"])
+    viewed = ao.intersections(sessions, breaks, "airing_id", keep=("location",))
+    runs = vw.union_runs(pn.with_targets(viewed, places, "place"), ["resp_id", "airing_id", "place"])
+    people = runs.groupBy("resp_id", "airing_id", "place").agg(F.sum(F.col("end_s") - F.col("start_s")).alias("secs"))
+    known = breaks.select("airing_id", "media_id", "adate", "duration")
+    buyers = (
+        people.join(known, on="airing_id")
+        .join(study.panel().withColumnRenamed("date", "adate"), on=["resp_id", "adate"])
+        .join(_buying(study), on="media_id")
+        .where(buying_target(F.col("sex"), F.col("age")))
+        .groupBy("airing_id", "place")
+        .agg(F.sum(F.col("weight") * F.col("secs")).alias("swo"))
+    )
+    rated = buyers.join(known, on="airing_id").join(_sales_universe(study), on=["media_id", "adate"])
+    rated = rated.select(F.col("airing_id").alias("break_id"), "place", pct(ratio(F.col("swo"), F.col("duration")), F.col("su")).alias("rating"))
+    points = lengths.join(rated, on="break_id").groupBy("media_id", "place").agg(
+        F.sum(F.col("rating") * F.col("seconds") / STANDARD_SECONDS).alias("points")
+    )
+    channels = study.t.media_catalog.where(F.col("kind") == "tv").select("media_id")
+    grid = channels.withColumn("place", F.explode(F.array(*map(F.lit, places))))
+    counts = spots.groupBy("media_id").agg(F.count(F.lit(1)).alias("quantity"))
+    out = grid.join(counts, on="media_id", how="left").join(points, on=["media_id", "place"], how="left").fillna(0, ["quantity", "points"])
+    whole = F.max(F.when(F.col("place") == "any", F.col("points"))).over(Window.partitionBy("media_id"))
+    return out.select("media_id", "place", "quantity", F.col("points").alias("stand_sales_rtg_pct_sum"), pct(F.col("points"), whole).alias("place_pct"))
+
+
 def airing_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Affinity and saturation of W25-54 against All for every spot's rating and reach."""
     study = AiringStudy(spark, root)

@@ -8,6 +8,7 @@ from audiora.plans import airings, audience_sets, campaigns, cross_media, search
 from tests.oracle import compare, compare_bag, duck, sql_for
 
 CASES = {
+    "out_of_home_inventory": (airings.out_of_home_inventory, ["media_id", "place"]),
     "audience_sets": (audience_sets.audience_sets, ["group_name", "dates"]),
     "reach_with_totals": (tv_detail.reach_with_totals, ["media_id", "place", "week"]),
     "schedule_rating": (tv_detail.schedule_rating, ["media_id", "day_type"]),

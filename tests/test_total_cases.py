@@ -150,3 +150,27 @@ def test_overlaps_of_sites_and_ad_networks(spark):
     assert got["ad_network", "x", "y"]["adr_dupl000"] == 0 and got["ad_network", "x", "y"]["awr_dupl_pct"] == pytest.approx(100)
     daily = rows_by(web.web_average_reach(spark, root), "media_id")
     assert all(got["site", str(m), str(m)]["adr_dupl000"] == pytest.approx(daily[m,]["adr000"]) for m in (2001, 2002))
+
+
+def test_advertising_is_measured_over_breaks_by_place(spark):
+    # A break of 100 s with two spots of 20 and 40 s. Person 1 sees 50 s of it at home and 25 s elsewhere; the buying
+    # audience is persons 1 and 2, of whom person 2 sees all of it at no known place. Person 3 is too old to count.
+    start = at(MONDAY, 20)
+    ads = [(*spot(i, MONDAY, 20)[:4], 50, *spot(i, MONDAY, 20)[5:10], seconds, *spot(i, MONDAY, 20)[11:]) for i, seconds in ((1, 20), (2, 40), (3, None))]
+    stop = (50, "BREAKS", 1001, None, None, None, "break", "ads", start, start + dt.timedelta(seconds=100), None, "GRP", *[None] * 8)
+    views = [(1, 0, 50, 1), (1, 40, 75, 2), (2, 0, 100, None), (3, 0, 100, 1)]
+    sessions = [session_row(i, who, 1001, start + dt.timedelta(seconds=a), start + dt.timedelta(seconds=b), location=place) for i, (who, a, b, place) in enumerate(views)]
+    panel = [panel_row(who, MONDAY, 1000, age=age) for who, age in ((1, 20), (2, 30), (3, 70))]
+    root = write_tables(
+        spark,
+        panel_days=(PANEL, panel),
+        media_sessions=(SESSIONS, sessions),
+        media_catalog=(CATALOG, [channel(1001, buy_age_max=54), channel(1002)]),
+        airings=(AIRINGS, [*ads, stop]),
+    )
+    got = rows_by(airings.out_of_home_inventory(spark, root), "media_id", "place")
+    assert {k: r["quantity"] for k, r in got.items()} == {(m, p): 3 if m == 1001 else 0 for m in (1001, 1002) for p in ("home", "out_of_home", "any")}
+    assert got[1001, "home"]["stand_sales_rtg_pct_sum"] == pytest.approx(25 * 3)
+    assert got[1001, "out_of_home"]["stand_sales_rtg_pct_sum"] == pytest.approx(17.5 * 3)
+    assert got[1001, "any"]["stand_sales_rtg_pct_sum"] == pytest.approx(87.5 * 3)
+    assert got[1001, "out_of_home"]["place_pct"] == pytest.approx(20) and got[1002, "any"]["place_pct"] is None
