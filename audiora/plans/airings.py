@@ -20,7 +20,7 @@ from audiora.operators import airings as ao
 from audiora.operators import panel as pn
 from audiora.operators import reach as rc
 from audiora.operators import viewing as vw
-from audiora.operators.frames import attach, materialize
+from audiora.operators.frames import attach
 from audiora.session import new_run_dir
 from audiora.sources.sinks import export_report
 from audiora.sources.tables import Tables
@@ -41,7 +41,6 @@ class AiringStudy:
         self.t = Tables(spark, root)
         self.first, self.last = first, last
         self.base = pn.period_middle(first, last)
-        self._pieces: DataFrame | None = None
 
     def panel(self) -> DataFrame:
         return pn.panel_rows(self.t.panel_days, self.first, self.last)
@@ -52,8 +51,6 @@ class AiringStudy:
 
     def pieces(self) -> DataFrame:
         """Non-void TV session pieces per research date of the period (before the union)."""
-        if self._pieces is not None:
-            return self._pieces
         t = self.t
         return vw.in_dates(
             vw.split_research_days(vw.valid_sessions(t.media_sessions, t.media_catalog, "tv", self.first, self.last)),
@@ -61,16 +58,16 @@ class AiringStudy:
             self.last,
         )
 
-    def share_pieces(self) -> None:
-        """Write the session pieces once for jobs that need both per-channel and all-TV unions."""
-        if self._pieces is None:
-            self._pieces = materialize(self.pieces())
-
     def runs(self, by_media: bool = True) -> DataFrame:
-        """Counted TV viewing runs on dates where the person has a panel row."""
-        p = self.pieces()
-        keys = ["resp_id", "media_id", "date"] if by_media else ["resp_id", "date"]
-        runs = vw.union_runs(p if by_media else p.drop("media_id"), keys)
+        """Counted TV viewing runs on dates where the person has a panel row.
+
+        Without ``by_media`` these are the union of a person's runs of the
+        channels. Both kinds start from the same shuffle of the sessions by
+        person, which Spark runs once when a job needs both.
+        """
+        runs = vw.union_runs(self.pieces(), ["resp_id", "media_id", "date"])
+        if not by_media:
+            runs = vw.union_runs(runs.drop("media_id"), ["resp_id", "date"])
         return runs.join(self.panel().select("resp_id", "date"), on=["resp_id", "date"], how="left_semi")
 
     def contacts(self) -> DataFrame:
@@ -166,7 +163,6 @@ def tv_totals(study: AiringStudy, air: DataFrame) -> DataFrame:
 
 
 def _share_frame(study: AiringStudy) -> DataFrame:
-    study.share_pieces()
     aud = airing_frame(study)
     totals = tv_totals(study, study.airings())
     return aud.join(totals, on="airing_id", how="left").select(
@@ -379,11 +375,16 @@ def _programmes(study: AiringStudy) -> DataFrame:
     return _share_frame(study).where(F.col("issue_type") == PROGRAM)
 
 
+def _rating_average() -> Column:
+    """Mean rating of a group of airings, each weighted by its duration."""
+    return ratio(F.sum(F.col("rtg000") * F.col("duration")), F.sum("duration"))
+
+
 def title_averages_frame(study: AiringStudy) -> DataFrame:
     p = _programmes(study).where(F.col("title_id").isNotNull())
     per_title = p.groupBy("title_id").agg(
         F.count(F.lit(1)).cast("long").alias("quantity"),
-        ratio(F.sum(F.col("rtg000") * F.col("duration")), F.sum("duration")).alias("rtg000_avg"),
+        _rating_average().alias("rtg000_avg"),
         F.avg("reach000").alias("reach000_avg"),
         pct(F.sum(F.coalesce("wo", F.lit(0.0))), F.sum("total")).alias("share_avg"),
         F.avg("duration").alias("duration_avg"),
@@ -404,7 +405,9 @@ def title_averages(spark: SparkSession, root: str) -> DataFrame:
 
 def series_rank(spark: SparkSession, root: str, min_airings: int = 10) -> DataFrame:
     """Titles with enough airings ranked by average rating."""
-    t = title_averages_frame(AiringStudy(spark, root)).where(F.col("quantity") >= min_airings)
+    p = _programme_ratings(AiringStudy(spark, root)).where(F.col("title_id").isNotNull())
+    t = p.groupBy("title_id").agg(F.count(F.lit(1)).cast("long").alias("quantity"), _rating_average().alias("rtg000_avg"))
+    t = t.where(F.col("quantity") >= min_airings)
     w = Window.orderBy(F.col("rtg000_avg").desc(), F.col("title_id").asc())
     return t.select("title_id", F.row_number().over(w).cast("int").alias("rank"), "quantity", "rtg000_avg")
 

@@ -15,7 +15,6 @@ from audiora.plans import airings as ap
 
 def spot_measures(study: ap.AiringStudy) -> DataFrame:
     """Every spot with all its statistics: audience, standard and sales ratings, viewing time and total TV."""
-    study.share_pieces()
     spots = ap.standard_ratings(ap.sales_frame(study))
     totals = ap.tv_totals(study, study.airings().where(F.col("issue_type") == ap.AD))
     viewed = F.coalesce("wo", F.lit(0.0))
