@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from audiora.plans import airings, audience_sets, campaigns, cross_media, search, survey, tags, tv, tv_detail, web, web_log
+from audiora.plans import airings, audience_sets, campaigns, cross_media, hit_revisions, search, survey, tags, tv, tv_detail, web, web_log
 from tests.oracle import compare, compare_bag, duck, sql_for
 
 CASES = {
@@ -94,6 +94,7 @@ CASES = {
     "target_affinity": (tv.target_affinity, ["media_id"]),
     "tv_channel_report": (tv.tv_channel_report, ["media_id", "target"]),
     "tag_hit_export": (tags.tag_hit_export, ["week", "campaign_id", "ad_id", "partner", "tag", "country", "province", "city", "device"]),
+    "hit_count_revisions": (hit_revisions.hit_count_revisions, ["date", "campaign_id", "load_date"]),
     "tag_hit_stream": (tags.tag_hit_stream, ["date", "campaign_id"]),
     "web_average_reach": (web.web_average_reach, ["media_id"]),
     "days_reached": (web.days_reached, ["media_id"]),
