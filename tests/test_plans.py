@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -55,3 +56,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
 def test_report_reads_the_months_it_needs(spark, sf001):
     plan = _plan(search.share_of_search_report_frame(spark, sf001))
     assert "GreaterThanOrEqual(month,2025-08-01)" in plan
+
+
+@pytest.mark.parametrize("job", [airings.airing_share, airings.title_averages])
+def test_share_reads_the_sessions_once(spark, sf0001, job):
+    """Viewing of the channel and of all TV share one scan and one shuffle by person."""
+    report = job(spark, sf0001)
+    report.collect()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        report.explain()
+    final = buf.getvalue().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet .*media_sessions", final)) == 1
