@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from audiora.plans import airings, audience_sets, campaigns, cross_media, hit_revisions, search, survey, tags, tv, tv_detail, web, web_log
+from audiora.plans import airings, audience_sets, campaigns, cross_media, hit_revisions, search, survey, tags, tv, tv_detail, web, web_days, web_log
 from tests.oracle import compare, compare_bag, duck, sql_for
 
 CASES = {
+    "qualified_daily_reach": (web_days.qualified_daily_reach, ["media_id", "band"]),
+    "daily_attention_share": (web_days.daily_attention_share, ["media_id"]),
+    "exclusive_use_types": (web_days.exclusive_use_types, ["media_id", "use_type"]),
     "out_of_home_inventory": (airings.out_of_home_inventory, ["media_id", "place"]),
     "audience_sets": (audience_sets.audience_sets, ["group_name", "dates"]),
     "reach_with_totals": (tv_detail.reach_with_totals, ["media_id", "place", "week"]),
@@ -142,6 +145,7 @@ def test_search_delivery_load_matches_sql(spark, sf001, tmp_path):
 
 
 ODD_CASES = [
+    "qualified_daily_reach", "daily_attention_share", "exclusive_use_types",
     "timeband_rating", "cumulative_reach", "airing_audience", "web_reach", "web_contacts", "share_of_search",
     "search_sample_gate", "option_distribution", "survey_crosstab", "tag_hit_counts", "ad_campaign_report",
     "spot_product_rows", "title_averages", "household_reach", "answer_coverage",
