@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from audiora.plans import airings, search, survey, tags, tv, web
+from audiora.plans import airings, campaigns, cross_media, search, survey, tags, tv, tv_detail, web
 
 JOBS = {
     "nbd_reach": tv.nbd_reach,
@@ -68,3 +68,33 @@ def test_share_reads_the_sessions_once(spark, sf0001, job):
         report.explain()
     final = buf.getvalue().split("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet .*media_sessions", final)) == 1
+
+
+VIEWING_JOBS = [
+    tv_detail.minute_ratings,
+]
+
+
+@pytest.mark.parametrize("job", VIEWING_JOBS)
+def test_people_are_dealt_into_all_parts_of_the_session(spark, sf0001, job):
+    """Shuffles of sessions by person keep their parts, and one sort unites the sessions, so tasks stay small."""
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(resp_id#\d+L?, 8\), REPARTITION_BY_NUM", plan)
+    assert "REPARTITION_BY_COL" not in plan
+
+
+CONTACT_JOBS = [
+    campaigns.product_flights,
+]
+
+
+@pytest.mark.parametrize("job", CONTACT_JOBS)
+def test_contacts_stay_with_their_person(spark, sf0001, job):
+    """Even if the panel is too large to broadcast, no join or sum deals out a person's contacts by airing or date."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"hashpartitioning\(airing_id#\d+L?, resp_id|hashpartitioning\(resp_id#\d+L?, adate", plan)
