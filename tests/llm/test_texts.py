@@ -104,6 +104,17 @@ def test_every_text_has_a_quality_score_even_without_labels(spark):
         assert len(scores) == len(TEXTS) + 1 and all(0 <= s <= 1 for s in scores)
 
 
+def test_quality_threshold_counts_every_labelled_text(spark):
+    """As many texts score below the threshold as carry label 0, also beyond 50,000 texts."""
+    # Made-up features: the first one rises with the id, and so does the chance of label 1.
+    features = F.concat(F.array(F.col("id").cast("float")), F.array_repeat(F.lit(1.0).cast("float"), preference_ranking.FEATURES - 1))
+    label = (F.col("id") + F.pmod(F.xxhash64("id"), F.lit(40_000)) > 45_000).cast("int")
+    texts = spark.range(60_000).select(F.col("id").alias("doc_id"), features.alias("features"), label.alias("label"))
+    ranking = preference_ranking.learn_ranking(texts)
+    below = texts.filter(preference_ranking.ranked_score(F.col("features"), ranking) < preference_ranking.THRESHOLD_SCORE).count()
+    assert below == texts.filter("label = 0").count()
+
+
 ENGLISH = "the cat and the dog were with that other thing which they had thought about"
 GERMAN = "der hund und die katze waren nicht mit dem anderen ding auf das sie sich gefreut haben"
 RUSSIAN = "кошка и собака были там где мы их видели вчера вечером"
