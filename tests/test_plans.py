@@ -92,7 +92,7 @@ CONTACT_JOBS = [
 def test_contacts_stay_with_their_person(spark, sf0001, job):
     """Even if the panel is too large to broadcast, no join or sum deals out a person's contacts by airing or date."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     finally:
