@@ -73,6 +73,7 @@ def test_share_reads_the_sessions_once(spark, sf0001, job):
 VIEWING_JOBS = [
     tv_detail.minute_ratings,
     tv.playback_rating,
+    tv.scenario_grid,
 ]
 
 
