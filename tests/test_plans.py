@@ -74,6 +74,7 @@ VIEWING_JOBS = [
     tv_detail.minute_ratings,
     tv.playback_rating,
     tv.scenario_grid,
+    tv_detail.reach_with_totals,
 ]
 
 
