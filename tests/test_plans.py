@@ -75,6 +75,7 @@ VIEWING_JOBS = [
     tv.playback_rating,
     tv.scenario_grid,
     tv_detail.reach_with_totals,
+    tv.channel_groups,
 ]
 
 
