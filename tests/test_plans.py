@@ -76,6 +76,7 @@ VIEWING_JOBS = [
     tv.scenario_grid,
     tv_detail.reach_with_totals,
     tv.channel_groups,
+    cross_media.period_average_reach,
 ]
 
 
