@@ -77,6 +77,7 @@ VIEWING_JOBS = [
     tv_detail.reach_with_totals,
     tv.channel_groups,
     cross_media.period_average_reach,
+    airings.out_of_home_inventory,
 ]
 
 
