@@ -78,6 +78,7 @@ VIEWING_JOBS = [
     tv.channel_groups,
     cross_media.period_average_reach,
     airings.out_of_home_inventory,
+    tv_detail.programme_platform_reach,
 ]
 
 
