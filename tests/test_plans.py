@@ -93,6 +93,7 @@ def test_people_are_dealt_into_all_parts_of_the_session(spark, sf0001, job):
 CONTACT_JOBS = [
     campaigns.product_flights,
     airings.campaign_reach,
+    airings.frequency_distribution,
 ]
 
 
