@@ -94,6 +94,7 @@ CONTACT_JOBS = [
     campaigns.product_flights,
     airings.campaign_reach,
     airings.frequency_distribution,
+    airings.reach_build_up,
 ]
 
 
