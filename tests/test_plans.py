@@ -95,6 +95,7 @@ CONTACT_JOBS = [
     airings.campaign_reach,
     airings.frequency_distribution,
     airings.reach_build_up,
+    campaigns.campaign_by_parent,
 ]
 
 
