@@ -96,6 +96,7 @@ CONTACT_JOBS = [
     airings.frequency_distribution,
     airings.reach_build_up,
     campaigns.campaign_by_parent,
+    airings.airing_contacts,
 ]
 
 
