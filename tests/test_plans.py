@@ -9,6 +9,7 @@ import re
 import pytest
 
 from audiora.plans import airings, campaigns, cross_media, search, survey, tags, tv, tv_detail, web
+from audiora.sources import tables
 
 JOBS = {
     "nbd_reach": tv.nbd_reach,
@@ -110,3 +111,17 @@ def test_contacts_stay_with_their_person(spark, sf0001, job):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert not re.search(r"hashpartitioning\(airing_id#\d+L?, resp_id|hashpartitioning\(resp_id#\d+L?, adate", plan)
+
+
+GROWING_JOBS = [
+    tv.playback_rating,
+]
+
+
+@pytest.mark.parametrize("job", GROWING_JOBS)
+def test_more_sessions_are_dealt_into_more_parts(spark, sf0001, job, monkeypatch):
+    """A task holds the viewing of so many people only, however many there are and whatever the session sets."""
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    parts = -(-spark.read.parquet(f"{sf0001}/media_sessions.parquet").count() // 100)
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(resp_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)) == {str(parts)}
