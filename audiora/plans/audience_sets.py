@@ -1,8 +1,9 @@
 """Stored daily audiences of web products, and reach requests answered from them alone.
 
 The audience of a product on a date is kept as bitmaps, one bit per person, in
-buckets of 32,768 ids. The people that any group of products reached on any
-dates are the union of their bitmaps, so a new request reads no sessions.
+buckets of 32 ids. So few bits keep a set as small as its people, also if their
+ids lie far apart. The people that any group of products reached on any dates
+are the union of their bitmaps, so a new request reads no sessions.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiora.functions.calendar import date_range
@@ -19,13 +20,26 @@ from audiora.operators.frames import attach
 from audiora.plans.web import WebStudy, site_groups
 from audiora.session import new_run_dir
 from audiora.sources.sinks import replace_partitions
+from audiora.sources.tables import parts_by_person
 
 
-def store_audience_sets(used: DataFrame, path: str) -> bool:
-    """Store who used what on each date (resp_id, media_id, date); sets of dates that are not brought stay as they are."""
-    bits = F.bitmap_construct_agg(F.bitmap_bit_position("resp_id")).alias("people")
-    sets = used.groupBy("date", "media_id", F.bitmap_bucket_number("resp_id").alias("bucket")).agg(bits)
-    return replace_partitions(sets, path, "date")
+def _place() -> tuple[Column, Column]:
+    """Bucket of a person's id, and the bit inside it."""
+    return F.shiftright("resp_id", 5).alias("bucket"), F.col("resp_id").bitwiseAND(31).cast("int").alias("bit")
+
+
+def store_audience_sets(used: DataFrame, path: str, parts: int | None = None) -> bool:
+    """Store who used what on each date (resp_id, media_id, date); sets of dates that are not brought stay as they are.
+
+    People are dealt into ``parts``, if given, while their bits are set.
+    """
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    bits = used.select("date", "media_id", *_place()).select("date", "media_id", "bucket", one.alias("bits"))
+    if parts:
+        bits = bits.repartition(parts, "bucket")
+    people = F.unhex(F.lpad(F.hex(F.bit_or("bits")), 8, "0")).alias("people")
+    sets = bits.groupBy("date", "media_id", "bucket").agg(people)
+    return replace_partitions(sets.hint("rebalance", "date"), path, "date")
 
 
 def reach_of_sets(sets: DataFrame, groups: DataFrame, periods: DataFrame, weights: DataFrame) -> DataFrame:
@@ -34,14 +48,12 @@ def reach_of_sets(sets: DataFrame, groups: DataFrame, periods: DataFrame, weight
     ``groups`` has group_name and media_id, ``periods`` has dates (a label)
     and date, ``weights`` has resp_id and weight; groups and periods may overlap.
     """
+    bits = F.conv(F.hex("people"), 16, 10).cast("long").alias("bits")
+    sets = sets.select("date", "media_id", "bucket", bits).repartition(parts_by_person(sets), "bucket")
     requested = sets.join(F.broadcast(periods), on="date").join(F.broadcast(groups), on="media_id")
-    merged = requested.groupBy("group_name", "dates", "bucket").agg(F.bitmap_or_agg("people").alias("people"))
-    place = F.bitmap_bit_position("resp_id")
-    known = weights.select(
-        F.bitmap_bucket_number("resp_id").alias("bucket"), (F.floor(place / 8) + 1).cast("int").alias("byte"), (place % 8).cast("int").alias("bit"), "weight"
-    )
-    byte = F.conv(F.hex(F.substring("people", F.col("byte"), F.lit(1))), 16, 10).cast("int")
-    reached = merged.join(known, on="bucket").where(F.getbit(byte, F.col("bit")) == 1)
+    merged = requested.groupBy("group_name", "dates", "bucket").agg(F.bit_or("bits").alias("bits"))
+    known = weights.select(*_place(), "weight")
+    reached = merged.join(known, on="bucket").where(F.getbit("bits", F.col("bit")) == 1)
     found = reached.groupBy("group_name", "dates").agg(F.count(F.lit(1)).alias("people"), F.sum("weight").alias("reach"))
     grid = attach(groups.select("group_name").distinct(), periods.select("dates").distinct())
     return grid.join(found, on=["group_name", "dates"], how="left").fillna(0, ["people", "reach"])
@@ -63,7 +75,7 @@ def audience_sets(
     """Store every web product's daily audience, then answer reach requests for site groups and holdings from the sets."""
     study = WebStudy(spark, root)
     path = f"{new_run_dir(spark, 'audience-sets')}/days"
-    store_audience_sets(study.pieces().select("resp_id", "media_id", "date"), path)
+    store_audience_sets(study.pieces().select("resp_id", "media_id", "date"), path, study.t.person_parts)
     products = study.products()
     chosen = {name: rule for name, rule in site_groups().items() if name in names}
     groups = pn.with_targets(products, chosen, "group_name").select("group_name", "media_id")

@@ -32,3 +32,11 @@ def test_requests_are_answered_from_the_sets(spark, tmp_path):
     # Storing a date again replaces that date only.
     store([(6, 1, A)])
     assert ask()["both", "all"] == (2, 2.0) and ask()["one", "a"] == (1, 1.0)
+
+
+def test_sets_of_people_with_distant_ids_stay_small(spark, tmp_path):
+    path = f"{tmp_path}/sets"
+    used = spark.createDataFrame([(i * 100_003, 1, A) for i in range(50)], "resp_id long, media_id long, date date")
+    store_audience_sets(used, path)
+    sizes = spark.read.schema(SETS).parquet(path).selectExpr("sum(length(people)) as bytes").first()
+    assert sizes["bytes"] <= 50 * 8
