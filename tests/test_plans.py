@@ -115,6 +115,7 @@ def test_contacts_stay_with_their_person(spark, sf0001, job):
 
 GROWING_JOBS = [
     tv.playback_rating,
+    tv.scenario_grid,
 ]
 
 
