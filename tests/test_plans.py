@@ -117,6 +117,7 @@ GROWING_JOBS = [
     tv.playback_rating,
     tv.scenario_grid,
     tv_detail.reach_with_totals,
+    tv.channel_groups,
 ]
 
 
