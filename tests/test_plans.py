@@ -128,3 +128,11 @@ def test_more_sessions_are_dealt_into_more_parts(spark, sf0001, job, monkeypatch
     parts = -(-spark.read.parquet(f"{sf0001}/media_sessions.parquet").count() // 100)
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert set(re.findall(r"hashpartitioning\(resp_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)) == {str(parts)}
+
+
+def test_facts_of_many_sessions_are_dealt_into_more_parts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    t = tables.Tables(spark, sf0001)
+    plan = cross_media.viewing_facts(t)._jdf.queryExecution().executedPlan().toString()
+    assert t.person_parts > 8
+    assert set(re.findall(r"hashpartitioning\(resp_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)) == {str(t.person_parts)}
