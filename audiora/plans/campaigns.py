@@ -149,11 +149,13 @@ def product_flights(spark: SparkSession, root: str) -> DataFrame:
     flights = flights.withColumn("base_date", F.get("dates", F.floor((F.size("dates") - 1) / 2).cast("int"))).drop("dates")
     seen = study.contacts().where(F.col("contact")).select("airing_id", "resp_id")
     people = aired.select(*flight, "airing_id").join(seen, on="airing_id").groupBy(*flight, "resp_id").agg(F.count(F.lit(1)).alias("contacts"))
-    panel = study.panel().select("resp_id", F.col("date").alias("base_date"), "weight")
-    reach = people.join(flights.select(*flight, "base_date"), on=flight).join(panel, on=["resp_id", "base_date"]).groupBy(*flight).agg(
+    # The flights, which grow with the log of spots, go to the people.
+    based = people.join(F.broadcast(flights.select(*flight, "base_date")), on=flight)
+    weights = study.panel().select("resp_id", "date", "weight")
+    reach = pn.on_panel_days(based, weights, "base_date").groupBy(*flight).agg(
         F.sum("weight").alias("reach"), F.sum(F.col("weight") * F.col("contacts")).alias("ots")
     )
-    universe = panel.groupBy("base_date").agg(F.sum("weight").alias("universe"))
+    universe = weights.groupBy(F.col("date").alias("base_date")).agg(F.sum("weight").alias("universe"))
     out = flights.join(reach, on=flight, how="left").join(universe, on="base_date", how="left").fillna(0.0, ["reach", "ots"])
     return out.select(
         *flight,
