@@ -147,8 +147,8 @@ def product_flights(spark: SparkSession, root: str) -> DataFrame:
     dates = F.array_sort(F.collect_set("adate"))
     flights = aired.groupBy(*flight).agg(dates.alias("dates"), F.count(F.lit(1)).alias("quantity"))
     flights = flights.withColumn("base_date", F.get("dates", F.floor((F.size("dates") - 1) / 2).cast("int"))).drop("dates")
-    seen = study.contacts().where(F.col("contact")).select("airing_id", "resp_id")
-    people = aired.select(*flight, "airing_id").join(seen, on="airing_id").groupBy(*flight, "resp_id").agg(F.count(F.lit(1)).alias("contacts"))
+    seen = ap.contacts_with(study, aired.select(*flight, "airing_id"), spots)
+    people = seen.groupBy(*flight, "resp_id").agg(F.count(F.lit(1)).alias("contacts"))
     # The flights, which grow with the log of spots, go to the people.
     based = people.join(F.broadcast(flights.select(*flight, "base_date")), on=flight)
     weights = study.panel().select("resp_id", "date", "weight")

@@ -113,6 +113,32 @@ def test_contacts_stay_with_their_person(spark, sf0001, job):
     assert not re.search(r"hashpartitioning\(airing_id#\d+L?, resp_id|hashpartitioning\(resp_id#\d+L?, adate", plan)
 
 
+def _shuffled(spark, job, root) -> list[set[str]]:
+    """The columns of each shuffle of people's rows, if no table is small enough to broadcast by its size."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(job(spark, root))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+    return [columns for columns in moved if "resp_id" in columns]
+
+
+CAMPAIGN_JOBS = [
+    airings.frequency_distribution,
+    airings.campaign_reach,
+    campaigns.product_flights,
+]
+
+
+@pytest.mark.parametrize("job", CAMPAIGN_JOBS)
+def test_spots_go_to_the_contacts(spark, sf0001, job):
+    """There are many more contacts than sessions, so only sessions and panel rows are shuffled."""
+    moved = _shuffled(spark, job, sf0001)
+    assert moved and not [columns for columns in moved if columns & {"airing_id", "parent_id"}]
+
+
 GROWING_JOBS = [
     tv.playback_rating,
     tv.scenario_grid,
