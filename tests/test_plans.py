@@ -129,6 +129,8 @@ CAMPAIGN_JOBS = [
     airings.frequency_distribution,
     airings.campaign_reach,
     campaigns.product_flights,
+    airings.reach_build_up,
+    airings.frequency_build_up,
 ]
 
 
