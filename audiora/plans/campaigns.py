@@ -107,15 +107,16 @@ def campaign_by_parent(spark: SparkSession, root: str) -> DataFrame:
     spots = ao.spot_advertisers(raw).join(raw.select("airing_id", F.explode(parents).alias("parent")), on="airing_id")
     # Several spots of an advertiser in one break share its audience, so they are counted before the people join.
     carried = spots.groupBy("advertiser", "parent.basis", "parent.parent_id").agg(F.count(F.lit(1)).alias("spots"))
-    contacts = study.contacts()
-    seen = contacts.where("contact").select(F.col("airing_id").alias("parent_id"), "resp_id")
+    labels = carried.withColumnRenamed("parent_id", "airing_id")
+    surroundings = study.airings().join(labels, on="airing_id", how="left_semi")
     base = pn.base_day_rows(study.panel(), study.base).select("resp_id", "weight")
     cell = ["advertiser", "basis"]
-    people = carried.join(seen, on="parent_id").groupBy(*cell, "resp_id").agg(F.sum("spots").alias("contacts"))
+    seen = ap.contacts_with(study, labels, surroundings)
+    people = seen.groupBy(*cell, "resp_id").agg(F.sum("spots").alias("contacts"))
     reach = people.join(base, on="resp_id").groupBy(*cell).agg(
         F.sum("weight").alias("reach"), F.sum(F.col("weight") * F.col("contacts")).alias("ots")
     )
-    ratings = ap.airing_frame(study, contacts).select(F.col("airing_id").alias("parent_id"), "rtg_pct")
+    ratings = ap.airing_frame(study, study.contacts(surroundings, of_day=["weight"])).select(F.col("airing_id").alias("parent_id"), "rtg_pct")
     points = carried.join(ratings, on="parent_id", how="left").groupBy(*cell).agg(
         F.coalesce(F.sum(F.col("spots") * F.col("rtg_pct")), F.lit(0.0)).alias("grp")
     )
