@@ -142,6 +142,11 @@ def test_spots_go_to_the_contacts(spark, sf0001, job):
     assert moved and not [columns for columns in moved if columns & {"airing_id", "parent_id"}]
 
 
+def test_contacts_shuffle_the_panel_once(spark, sf0001):
+    panel = [columns for columns in _shuffled(spark, airings.airing_contacts, sf0001) if "media_id" not in columns]
+    assert panel == [{"resp_id", "date", "weight"}]
+
+
 GROWING_JOBS = [
     tv.playback_rating,
     tv.scenario_grid,
